@@ -1,10 +1,6 @@
 """Parsing post JSON into typed columns, with a reason for every rejection.
 
-Every payload is parsed once into a Spark ``VARIANT`` (``try_parse_json``),
-which keeps the exact JSON type of every value: integers stay integers of
-any size, strings stay strings, ``12.5`` stays a decimal.  The fields the
-jobs read are then taken out of the variant and checked against their
-declared types:
+The fields the jobs read, and their declared JSON types:
 
 ======================================  ==========================
 field                                    type
@@ -24,6 +20,14 @@ only when its parent is an object.  Names are case-sensitive.  A record is a
 *valid post* when its value is UTF-8 text of one JSON object with no type
 error; the first failing check gives the reason: ``null``, ``empty``,
 ``not_utf8``, ``not_json``, ``not_object`` or ``type_error``.
+
+Records are parsed once with ``from_json`` and a schema holding only the
+read fields, so the parser skips everything else in a post.  Objects,
+booleans and counters are typed in the schema: a value of another type marks
+the record corrupt.  Ids and handles must keep their exact JSON type, so
+they are read as small ``VARIANT`` values and their type is checked.  Only
+the rare corrupt or non-object records are parsed a second time, into a
+``VARIANT``, to tell invalid JSON apart from a type error.
 """
 
 from __future__ import annotations
@@ -65,18 +69,24 @@ def _present(node: Column) -> Column:
     return node.isNotNull() & ~F.is_variant_null(node)
 
 
+def is_object(node: Column) -> Column:
+    """True when a variant holds a JSON object.  Casting to an empty struct
+    succeeds only for objects and reads none of their fields."""
+    return F.try_variant_get(node, "$", "struct<>").isNotNull()
+
+
 def _kind_ok(node: Column, kind: str) -> Column:
+    if kind == "object":
+        return is_object(node)
     t = F.schema_of_variant(node)
     if kind == "id":
         return (t == "BIGINT") | (t == "STRING") | t.rlike(r"^DECIMAL\([0-9]+,0\)$")
-    if kind == "object":
-        return t.startswith("OBJECT<")
     if kind == "string":
         return t == "STRING"
     if kind == "boolean":
         return t == "BOOLEAN"
     if kind == "int":
-        n = F.variant_get(node, "$", "bigint")
+        n = F.try_variant_get(node, "$", "bigint")
         return (t == "BIGINT") & n.between(INT_MIN, INT_MAX)
     raise ValueError(kind)
 
@@ -96,16 +106,27 @@ def any_type_error(doc: Column) -> Column:
     return out
 
 
+def _edge_char(text: Column, first: bool) -> Column:
+    """The first (or last) character that is not JSON white space.  Only a
+    short window of bytes at the edge is decoded and trimmed, unless it is
+    all white space; white space and the JSON brackets are single bytes, so
+    a character cut at the window's far end never matters."""
+    raw = text.cast("binary")
+    window = (F.substring(raw, 1, 64) if first else F.substring(raw, -64, 64)).cast("string")
+    trimmed = F.ltrim(window, F.lit(JSON_SPACE)) if first else F.rtrim(window, F.lit(JSON_SPACE))
+    near = F.substring(trimmed, 1 if first else -1, 1)
+    whole = F.substring(F.btrim(text, F.lit(JSON_SPACE)), 1 if first else -1, 1)
+    return F.coalesce(F.nullif(near, F.lit("")), whole)
+
+
 def json_document(text: Column) -> Column:
     """The parsed document of valid UTF-8 text, or null when the text is not
     exactly one JSON value.  The variant parser stops after the first value,
     so text after a closing brace, bracket or quote is caught here."""
-    stripped = F.btrim(text, F.lit(JSON_SPACE))
-    head = F.substring(stripped, 1, 1)
-    tail = F.substring(stripped, -1, 1)
+    head, tail = _edge_char(text, True), _edge_char(text, False)
     closed = (F.when(head == "{", tail == "}")
               .when(head == "[", tail == "]")
-              .when(head == '"', (tail == '"') & (F.length(stripped) > 1))
+              .when(head == '"', tail == '"')
               .otherwise(F.lit(True)))
     return F.when(F.is_valid_utf8(text) & closed, F.try_parse_json(text))
 
@@ -116,68 +137,110 @@ def rejection_reason(value: Column, text: Column, doc: Column) -> Column:
             .when(text.rlike(r"^\s*$"), F.lit("empty"))
             .when(~F.is_valid_utf8(text), F.lit("not_utf8"))
             .when(doc.isNull(), F.lit("not_json"))
-            .when(~F.schema_of_variant(doc).startswith("OBJECT<"), F.lit("not_object"))
+            .when(~is_object(doc), F.lit("not_object"))
             .when(any_type_error(doc), F.lit("type_error")))
 
 
-def _text_at(doc: Column, path: str) -> Column:
-    """Exact text of an integer or string field."""
-    return F.try_variant_get(doc, path, "string")
+POST_COLUMNS = ["post_id", "has_user", "friend_id", "friend_screen_name", "created_at_text", "is_repost",
+                "original_id", "original_created_at_text", "author_id", "author_screen_name",
+                "author_following", "retweet_count", "favorite_count"]
 
 
-def _bigint_at(doc: Column, path: str) -> Column:
-    """A field that holds a JSON integer within 64 bits; null otherwise."""
-    node = _node(doc, path)
-    return F.when(F.schema_of_variant(node) == "BIGINT", F.variant_get(node, "$", "bigint"))
-
-
-def post_columns(doc: Column) -> dict[str, Column]:
-    """Typed columns of a valid post's document, by output name."""
-    rs = "$.retweeted_status"
-    return {
-        "post_id": _text_at(doc, "$.id"),
-        "has_user": F.coalesce(_present(_node(doc, "$.user")), F.lit(False)),
-        "friend_id": _bigint_at(doc, "$.user.id"),
-        "friend_screen_name": F.try_variant_get(doc, "$.user.screen_name", "string"),
-        "created_at_text": F.try_variant_get(doc, "$.created_at", "string"),
-        "is_repost": F.coalesce(_present(_node(doc, rs)), F.lit(False)),
-        "original_id": _text_at(doc, f"{rs}.id"),
-        "original_created_at_text": F.try_variant_get(doc, f"{rs}.created_at", "string"),
-        "author_id": _bigint_at(doc, f"{rs}.user.id"),
-        "author_screen_name": F.try_variant_get(doc, f"{rs}.user.screen_name", "string"),
-        "author_following": F.try_variant_get(doc, f"{rs}.user.following", "boolean"),
-        "retweet_count": F.try_variant_get(doc, f"{rs}.retweet_count", "int"),
-        "favorite_count": F.try_variant_get(doc, f"{rs}.favorite_count", "int"),
-    }
+# The read fields as a from_json schema; ids and handles stay VARIANT so
+# their exact JSON type can be checked.
+POST_SCHEMA = (
+    "id VARIANT, created_at VARIANT, "
+    "user STRUCT<id: VARIANT, screen_name: VARIANT>, "
+    "retweeted_status STRUCT<id: VARIANT, created_at: VARIANT, "
+    "user: STRUCT<id: VARIANT, screen_name: VARIANT, following: BOOLEAN>, "
+    "retweet_count: INT, favorite_count: INT>, "
+    "_corrupt_record STRING")
 
+PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
-POST_COLUMNS = ["post_id", "has_user", "friend_id", "friend_screen_name", "created_at_text", "is_repost",
-                "original_id", "original_created_at_text", "author_id", "author_screen_name",
-                "author_following", "retweet_count", "favorite_count"]
+
+def _is_kind(v: Column, kind: str) -> Column:
+    """Null-safe type test of a small variant: true when null or of ``kind``."""
+    t = F.schema_of_variant(v)
+    ok = ((t == "BIGINT") | (t == "STRING") | t.rlike(r"^DECIMAL\([0-9]+,0\)$")
+          if kind == "id" else t == "STRING")
+    return F.coalesce(~_present(v) | ok, F.lit(True))
+
+
+def _variant_text(v: Column) -> Column:
+    return F.try_variant_get(v, "$", "string")
+
+
+def _variant_bigint(v: Column) -> Column:
+    return F.when(F.schema_of_variant(v) == "BIGINT", F.try_variant_get(v, "$", "bigint"))
+
+
+def _variant_string(v: Column) -> Column:
+    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
 
 
 def parse_records(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Parse each record's value once and add the post columns.
 
     Returns ``keep`` (default: every record column but the value) plus
-    ``reason`` (null for a valid post), ``valid`` and the columns of
-    :func:`post_columns`.  The document is parsed inside a generator so that
-    filters on the result cannot be pushed below the parse and repeat it.
+    ``reason`` (null for a valid post), ``valid`` and the columns named in
+    :data:`POST_COLUMNS`.  The parse runs inside a generator so that filters
+    on the result cannot be pushed below it and repeat it.
     """
     keep = keep if keep is not None else [c for c in records.columns if c != "value"]
     text = raw_text("value")
-    staged = records.select(
+    edges = records.select(
+        *keep, "value",
+        F.inline(F.array(F.struct(_edge_char(text, True).alias("_head"),
+                                  _edge_char(text, False).alias("_tail")))))
+    head, tail = F.col("_head"), F.col("_tail")
+    closed = (F.when(head == "{", tail == "}")
+              .when(head == "[", tail == "]")
+              .when(head == '"', tail == '"')
+              .otherwise(F.lit(True)))
+    usable = F.is_valid_utf8(text) & closed
+    staged = edges.select(
         *keep, F.col("value").alias("_value"),
-        F.inline(F.array(F.struct(text.alias("_text"), json_document(text).alias("_doc")))))
-    doc = F.col("_doc")
-    judged = staged.select(
-        *keep, "_doc",
         F.inline(F.array(F.struct(
-            rejection_reason(F.col("_value"), F.col("_text"), doc).alias("reason")))))
+            usable.alias("_closed"), (head == "{").alias("_brace"),
+            F.when(usable & (head == "{"), F.from_json(text, POST_SCHEMA, PARSE_OPTIONS))
+            .alias("_p")))))
+    p = F.col("_p")
+    value_text = raw_text("_value")
+    parses = F.try_parse_json(value_text).isNotNull()
+    blank = (F.substring(value_text, 1, 1).rlike(r"^\s?$")
+             & value_text.rlike(r"^\s*$"))
+    kinds_ok = (_is_kind(p["id"], "id") & _is_kind(p["user"]["screen_name"], "string")
+                & _is_kind(p["retweeted_status"]["id"], "id")
+                & _is_kind(p["retweeted_status"]["user"]["screen_name"], "string"))
+    reason = (F.when(F.col("_value").isNull(), F.lit("null"))
+              .when(blank, F.lit("empty"))
+              .when(~F.is_valid_utf8(value_text), F.lit("not_utf8"))
+              .when(~F.col("_closed"), F.lit("not_json"))
+              .when(~F.col("_brace"), F.when(parses, F.lit("not_object")).otherwise("not_json"))
+              .when(p["_corrupt_record"].isNotNull(),
+                    F.when(parses, F.lit("type_error")).otherwise("not_json"))
+              .when(~kinds_ok, F.lit("type_error")))
+    judged = staged.select(*keep, "_p", F.inline(F.array(F.struct(reason.alias("reason")))))
     valid = F.col("reason").isNull()
-    return judged.select(
-        *keep, "reason", valid.alias("valid"),
-        *[F.when(valid, c).alias(name) for name, c in post_columns(doc).items()])
+    rs, user = p["retweeted_status"], p["user"]
+    cols = {
+        "post_id": _variant_text(p["id"]),
+        "has_user": user.isNotNull(),
+        "friend_id": _variant_bigint(user["id"]),
+        "friend_screen_name": _variant_string(user["screen_name"]),
+        "created_at_text": _variant_string(p["created_at"]),
+        "is_repost": rs.isNotNull(),
+        "original_id": _variant_text(rs["id"]),
+        "original_created_at_text": _variant_string(rs["created_at"]),
+        "author_id": _variant_bigint(rs["user"]["id"]),
+        "author_screen_name": _variant_string(rs["user"]["screen_name"]),
+        "author_following": rs["user"]["following"],
+        "retweet_count": rs["retweet_count"],
+        "favorite_count": rs["favorite_count"],
+    }
+    return judged.select(*keep, "reason", valid.alias("valid"),
+                         *[F.when(valid, c).alias(name) for name, c in cols.items()])
 
 
 def valid_posts(records: DataFrame, keep: list[str] | None = None) -> DataFrame:

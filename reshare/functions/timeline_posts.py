@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reshare.functions.posts import json_document
+from reshare.functions.posts import is_object, json_document
 
 TIMELINE_ROW = ["user_id", "viewer_id", "fetched_at"]
 
@@ -51,9 +51,9 @@ def parsed_timeline_posts(timelines: DataFrame, distinct_rows: bool = True) -> D
     staged = exploded_posts(timelines, distinct_rows).select(
         "*", F.inline(F.array(F.struct(json_document(F.col("post")).alias("doc")))))
     doc = F.col("doc")
-    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT<"), F.lit(False))
+    is_obj = F.coalesce(is_object(doc), F.lit(False))
     rs = F.variant_get(doc, "$.retweeted_status", "variant")
-    return (staged.where(is_object)
+    return (staged.where(is_obj)
             .select(*TIMELINE_ROW, "row_print", "position", "post",
                     _bigint_field(doc, "$.id").alias("post_id"),
                     F.try_variant_get(doc, "$.created_at", "string").alias("created_at_text"),

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reshare.functions.encode import key_partition, record_key, record_value
-from reshare.functions.posts import json_document
+from reshare.functions.posts import is_object, json_document
 from reshare.functions.records import DEFAULT_TOPIC, viewer_id_header
 from reshare.functions.timeline_posts import parsed_timeline_posts
 from reshare.operators.graph import latest_listing_edges
@@ -78,7 +78,7 @@ def ingest_reconciliation(follows: DataFrame, timelines: DataFrame, records: Dat
                            F.col("key").cast("string").try_cast("bigint")).alias("friend_id"),
                     F.inline(F.array(F.struct(json_document(text).alias("doc"))))))
     node = F.variant_get(F.col("doc"), "$.id", "variant")
-    delivered = (docs.where(F.schema_of_variant("doc").startswith("OBJECT<")
+    delivered = (docs.where(is_object(F.col("doc"))
                             & (F.schema_of_variant(node) == "BIGINT"))
                  .select("viewer_id", "friend_id", F.variant_get(node, "$", "bigint").alias("post_id"))
                  .where(F.col("viewer_id").isNotNull() & F.col("friend_id").isNotNull()))
