@@ -246,3 +246,40 @@ def parse_records(records: DataFrame, keep: list[str] | None = None) -> DataFram
 def valid_posts(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Only the valid posts of :func:`parse_records`."""
     return parse_records(records, keep).where(F.col("valid"))
+
+
+# DuckDB SQL for the valid posts of topic social-posts over the
+# ``topic_records`` view, with the same field rules as ``parse_records``;
+# the reference queries of the ranking jobs build on it.
+VALID_POSTS_SQL = """
+SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS ts, headers,
+       json_extract_string(txt, '$.id') AS post_id,
+       json_extract_string(txt, '$.user.screen_name') AS friend_screen_name,
+       CASE WHEN json_type(txt, '$.user.id') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(json_extract(txt, '$.user.id') AS BIGINT) END AS friend_id,
+       coalesce(json_type(txt, '$.retweeted_status'), 'NULL') <> 'NULL' AS is_repost,
+       json_extract_string(txt, '$.retweeted_status.id') AS original_id,
+       CASE WHEN json_type(txt, '$.retweeted_status.user.id') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(json_extract(txt, '$.retweeted_status.user.id') AS BIGINT) END AS author_id,
+       json_extract_string(txt, '$.retweeted_status.user.screen_name') AS author_screen_name,
+       CAST(json_extract(txt, '$.retweeted_status.user.following') AS BOOLEAN) AS author_following,
+       CAST(json_extract(txt, '$.retweeted_status.retweet_count') AS INTEGER) AS retweet_count,
+       CAST(json_extract(txt, '$.retweeted_status.favorite_count') AS INTEGER) AS favorite_count
+FROM (SELECT *, CASE WHEN value IS NOT NULL THEN try(decode(value)) END AS txt
+      FROM topic_records WHERE topic = 'social-posts') AS r
+WHERE txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT'
+  AND coalesce(json_type(txt, '$.id'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT', 'VARCHAR')
+  AND coalesce(json_type(txt, '$.user'), 'NULL') IN ('NULL', 'OBJECT')
+  AND coalesce(json_type(txt, '$.user.screen_name'), 'NULL') IN ('NULL', 'VARCHAR')
+  AND coalesce(json_type(txt, '$.retweeted_status'), 'NULL') IN ('NULL', 'OBJECT')
+  AND coalesce(json_type(txt, '$.retweeted_status.id'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT', 'VARCHAR')
+  AND coalesce(json_type(txt, '$.retweeted_status.user'), 'NULL') IN ('NULL', 'OBJECT')
+  AND coalesce(json_type(txt, '$.retweeted_status.user.screen_name'), 'NULL') IN ('NULL', 'VARCHAR')
+  AND coalesce(json_type(txt, '$.retweeted_status.user.following'), 'NULL') IN ('NULL', 'BOOLEAN')
+  AND (coalesce(json_type(txt, '$.retweeted_status.retweet_count'), 'NULL') = 'NULL'
+       OR (json_type(txt, '$.retweeted_status.retweet_count') IN ('BIGINT', 'UBIGINT')
+           AND TRY_CAST(json_extract(txt, '$.retweeted_status.retweet_count') AS INTEGER) IS NOT NULL))
+  AND (coalesce(json_type(txt, '$.retweeted_status.favorite_count'), 'NULL') = 'NULL'
+       OR (json_type(txt, '$.retweeted_status.favorite_count') IN ('BIGINT', 'UBIGINT')
+           AND TRY_CAST(json_extract(txt, '$.retweeted_status.favorite_count') AS INTEGER) IS NOT NULL))
+"""

@@ -1,7 +1,33 @@
-"""Reference SQL (DuckDB dialect) for queries whose result SQL can state,
-over the harvest tables registered as views under their names.  Tests run
-each statement with DuckDB and compare it with the Spark job."""
+"""Reference SQL (DuckDB dialect) for the jobs whose result SQL can state,
+keyed by job name.  Each statement reads the harvest tables registered as
+views under their names (``topic_records``, ``timelines``, ``follows``,
+``follow_changes``); the tests run them with DuckDB and compare them with
+the Spark jobs."""
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from reshare.plans import (follow_graph, history, originals, quality, recommend, timelines,
+                           topic_health, viewers)
+
+ORACLE_SQL: dict[str, str] = {
+    "top_authors": recommend.TOP_AUTHORS_SQL,
+    "author_reach": recommend.AUTHOR_REACH_SQL,
+    "parse_posts": quality.PARSE_POSTS_SQL,
+    "who_to_follow_per_viewer": viewers.WHO_TO_FOLLOW_PER_VIEWER_SQL,
+    "original_post_reposts": originals.ORIGINAL_POST_REPOSTS_SQL,
+    "trending_authors_hourly": history.TRENDING_AUTHORS_HOURLY_SQL,
+    "topic_partition_summary": topic_health.PARTITION_SUMMARY_SQL,
+    "offset_gaps": topic_health.OFFSET_GAPS_SQL,
+    "key_volume": topic_health.KEY_VOLUME_SQL,
+    "duplicate_deliveries": topic_health.DUPLICATE_DELIVERIES_SQL,
+    "hourly_topic_volume": topic_health.HOURLY_VOLUME_SQL,
+    "late_records": topic_health.LATE_RECORDS_SQL,
+    "friend_ids": follow_graph.FRIEND_IDS_SQL,
+    "follower_counts": follow_graph.FOLLOWER_COUNTS_SQL,
+    "mutual_follows": follow_graph.MUTUAL_FOLLOWS_SQL,
+    "friends_of_friends": follow_graph.FRIENDS_OF_FRIENDS_SQL,
+    "friend_list_changes": follow_graph.FRIEND_LIST_CHANGES_SQL,
+    "current_follows": follow_graph.CURRENT_FOLLOWS_SQL,
+    "fetch_health_daily": timelines.FETCH_HEALTH_SQL,
+    "flatten_timelines": timelines.FLATTEN_TIMELINES_SQL,
+}

@@ -143,3 +143,75 @@ def friend_list_changes(follows: DataFrame) -> DataFrame:
     removed = before.join(now, key, "left_anti").withColumn("change", F.lit("removed"))
     return (added.select("viewer_id", "listed_at", "friend_id", "change")
             .union(removed.select("viewer_id", "listed_at", "friend_id", "change")))
+
+
+# DuckDB reference SQL over the ``follows`` and ``follow_changes`` views.
+_EDGES_CTE = """
+WITH latest AS (SELECT viewer_id, max(listed_at) AS t FROM follows GROUP BY viewer_id),
+e AS (SELECT DISTINCT f.viewer_id AS src, f.friend_id AS dst
+      FROM follows f JOIN latest l ON f.viewer_id = l.viewer_id AND f.listed_at = l.t
+      WHERE f.viewer_id <> f.friend_id)
+"""
+
+# Friends of the smallest viewer id in its latest listing.
+FRIEND_IDS_SQL = """
+WITH v AS (SELECT min(viewer_id) AS viewer_id FROM follows),
+l AS (SELECT max(listed_at) AS t FROM follows WHERE viewer_id = (SELECT viewer_id FROM v))
+SELECT DISTINCT friend_id FROM follows
+WHERE viewer_id = (SELECT viewer_id FROM v) AND listed_at = (SELECT t FROM l)
+"""
+
+FOLLOWER_COUNTS_SQL = _EDGES_CTE + """,
+n AS (SELECT src AS node FROM e UNION SELECT dst FROM e)
+SELECT n.node AS account_id, coalesce(i.c, 0) AS followers, coalesce(o.c, 0) AS following
+FROM n LEFT JOIN (SELECT dst, count(*) AS c FROM e GROUP BY dst) i ON i.dst = n.node
+       LEFT JOIN (SELECT src, count(*) AS c FROM e GROUP BY src) o ON o.src = n.node
+"""
+
+MUTUAL_FOLLOWS_SQL = _EDGES_CTE + """
+SELECT a.src AS account_a, a.dst AS account_b
+FROM e a JOIN e b ON a.src = b.dst AND a.dst = b.src WHERE a.src < a.dst
+"""
+
+FRIENDS_OF_FRIENDS_SQL = _EDGES_CTE + """
+SELECT a.src AS viewer_id, b.dst AS candidate_id, count(*) AS mutual_friends
+FROM e a JOIN e b ON a.dst = b.src
+WHERE b.dst <> a.src
+  AND NOT EXISTS (SELECT 1 FROM e c WHERE c.src = a.src AND c.dst = b.dst)
+GROUP BY a.src, b.dst
+"""
+
+FRIEND_LIST_CHANGES_SQL = """
+WITH m AS (SELECT DISTINCT viewer_id, listed_at, friend_id FROM follows),
+p AS (SELECT viewer_id, listed_at,
+             lag(listed_at) OVER (PARTITION BY viewer_id ORDER BY listed_at) AS prev
+      FROM (SELECT DISTINCT viewer_id, listed_at FROM follows) AS t)
+SELECT p.viewer_id, timezone('UTC', p.listed_at) AS listed_at, m.friend_id, 'added' AS change
+FROM p JOIN m ON m.viewer_id = p.viewer_id AND m.listed_at = p.listed_at
+WHERE p.prev IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM m o WHERE o.viewer_id = p.viewer_id AND o.listed_at = p.prev
+                      AND o.friend_id = m.friend_id)
+UNION ALL
+SELECT p.viewer_id, timezone('UTC', p.listed_at) AS listed_at, m.friend_id, 'removed' AS change
+FROM p JOIN m ON m.viewer_id = p.viewer_id AND m.listed_at = p.prev
+WHERE NOT EXISTS (
+  SELECT 1 FROM m o WHERE o.viewer_id = p.viewer_id AND o.listed_at = p.listed_at
+                      AND o.friend_id = m.friend_id)
+"""
+
+CURRENT_FOLLOWS_SQL = """
+WITH lt AS (SELECT viewer_id, max(listed_at) AS t FROM follows GROUP BY viewer_id),
+listed AS (SELECT DISTINCT f.viewer_id, f.friend_id, l.t
+           FROM follows f JOIN lt l ON f.viewer_id = l.viewer_id AND f.listed_at = l.t),
+ev AS (SELECT DISTINCT event_id, viewer_id, target_id, action, changed_at FROM follow_changes),
+later AS (SELECT ev.* FROM ev LEFT JOIN lt ON ev.viewer_id = lt.viewer_id
+          WHERE lt.t IS NULL OR ev.changed_at > lt.t),
+last AS (SELECT viewer_id, target_id AS friend_id, action, changed_at FROM later
+         QUALIFY row_number() OVER (PARTITION BY viewer_id, target_id
+                                    ORDER BY changed_at DESC, event_id DESC) = 1)
+SELECT coalesce(l.viewer_id, s.viewer_id) AS viewer_id,
+       coalesce(l.friend_id, s.friend_id) AS friend_id,
+       timezone('UTC', coalesce(l.changed_at, s.t)) AS since
+FROM listed s FULL JOIN last l ON s.viewer_id = l.viewer_id AND s.friend_id = l.friend_id
+WHERE l.action IS NULL OR l.action = 'follow'
+"""

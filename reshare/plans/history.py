@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reshare.functions.posts import VALID_POSTS_SQL
 from reshare.functions.records import DEFAULT_TOPIC, of_topic
 from reshare.operators.ranking import top_n_per_group, with_position
 from reshare.plans.recommend import (CANDIDATE_COLUMNS, candidate_rows, flat_ranking,
@@ -96,3 +97,18 @@ def trending_authors_hourly(records: DataFrame, topic: str | None = DEFAULT_TOPI
                            F.col("retweeted_tweet_user.screen_name").alias("screen_name"))
             .agg(F.count(F.lit(1)).alias("reposts"),
                  F.count_distinct("tweet_user.screen_name").alias("friends")))
+
+
+# DuckDB reference SQL over the ``topic_records`` view: candidates counted
+# at the hour of their first copy, per author handle.
+TRENDING_AUTHORS_HOURLY_SQL = f"""
+WITH posts AS ({VALID_POSTS_SQL}),
+firsts AS (
+  SELECT post_id, friend_screen_name, original_id, author_screen_name, retweet_count,
+         favorite_count, min(ts) AS first_seen
+  FROM posts WHERE is_repost AND author_following = false
+  GROUP BY ALL)
+SELECT date_trunc('hour', first_seen) AS hour, author_screen_name AS screen_name,
+       count(*) AS reposts, count(DISTINCT friend_screen_name) AS friends
+FROM firsts GROUP BY 1, 2
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reshare.functions.posts import VALID_POSTS_SQL
 from reshare.functions.records import DEFAULT_TOPIC
 from reshare.functions.timefmt import post_time
 from reshare.operators.ranking import top_n
@@ -105,3 +106,15 @@ def repost_delay_by_author(records: DataFrame, topic: str | None = DEFAULT_TOPIC
     return stats.join(median, "screen_name").select(
         "screen_name", "reposts", "min_delay", "max_delay",
         F.col("median_delay").cast("bigint").alias("median_delay"))
+
+
+# DuckDB reference SQL over the ``topic_records`` view: reach, counters and
+# first and last sighting of each reposted original.
+ORIGINAL_POST_REPOSTS_SQL = f"""
+SELECT original_id, count(DISTINCT friend_screen_name) AS reposting_friends,
+       count(DISTINCT post_id) AS repost_posts, max(retweet_count) AS max_retweet,
+       max(favorite_count) AS max_favourite, min(ts) AS first_seen, max(ts) AS last_seen
+FROM ({VALID_POSTS_SQL}) AS posts
+WHERE original_id IS NOT NULL
+GROUP BY original_id
+"""

@@ -128,3 +128,63 @@ def hourly_topic_volume(records: DataFrame) -> DataFrame:
     return (rows.groupBy("topic", "hour")
             .agg(F.count(F.lit(1)).alias("records"), F.count_distinct("key").alias("distinct_keys"),
                  F.coalesce(F.sum("_bytes"), F.lit(0)).cast("bigint").alias("value_bytes")))
+
+
+# DuckDB reference SQL over the ``topic_records`` view.  Exported copies are
+# equal in every column, so DISTINCT over a record's columns keeps one.
+
+PARTITION_SUMMARY_SQL = """
+SELECT topic, "partition", count(*) AS records, min("offset") AS min_offset,
+       max("offset") AS max_offset, count(DISTINCT key) AS distinct_keys,
+       count(*) FILTER (WHERE key IS NULL) AS null_keys,
+       count(*) FILTER (WHERE null_value) AS null_values,
+       timezone('UTC', min("timestamp")) AS min_timestamp,
+       timezone('UTC', max("timestamp")) AS max_timestamp
+FROM (SELECT DISTINCT topic, "partition", "offset", key, value IS NULL AS null_value, "timestamp"
+      FROM topic_records) AS r
+GROUP BY topic, "partition"
+"""
+
+OFFSET_GAPS_SQL = """
+SELECT topic, "partition", "offset" + 1 AS gap_start, nxt - 1 AS gap_end,
+       nxt - "offset" - 1 AS missing
+FROM (SELECT topic, "partition", "offset",
+             lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nxt
+      FROM (SELECT DISTINCT topic, "partition", "offset" FROM topic_records) AS o) AS n
+WHERE nxt - "offset" > 1
+"""
+
+KEY_VOLUME_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", key FROM topic_records),
+k AS (SELECT topic, key, count(*) AS records FROM r GROUP BY topic, key),
+t AS (SELECT topic, count(*) AS total FROM r GROUP BY topic)
+SELECT k.topic, CASE WHEN key IS NOT NULL THEN decode(key) END AS key_text, records,
+       records / total AS share
+FROM k JOIN t ON k.topic = t.topic
+"""
+
+DUPLICATE_DELIVERIES_SQL = """
+SELECT topic, CASE WHEN key IS NOT NULL THEN decode(key) END AS key_text,
+       sha256(value) AS value_sha256, count(*) AS copies, min("offset") AS first_offset,
+       max("offset") AS last_offset
+FROM (SELECT DISTINCT topic, "partition", "offset", key, value FROM topic_records
+      WHERE value IS NOT NULL) AS r
+GROUP BY topic, key, value HAVING count(*) > 1
+"""
+
+HOURLY_VOLUME_SQL = """
+SELECT topic, date_trunc('hour', timezone('UTC', "timestamp")) AS hour, count(*) AS records,
+       count(DISTINCT key) AS distinct_keys, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS value_bytes
+FROM (SELECT DISTINCT topic, "partition", "offset", "timestamp", key,
+             octet_length(value) AS bytes FROM topic_records) AS r
+GROUP BY 1, 2
+"""
+
+LATE_RECORDS_SQL = """
+SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp",
+       (epoch_us(prev) - epoch_us("timestamp")) / 1e6 AS lateness_seconds
+FROM (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+      FROM (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM topic_records) AS r) AS m
+WHERE epoch_us(prev) - epoch_us("timestamp") > 600000000
+"""
