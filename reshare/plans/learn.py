@@ -9,8 +9,8 @@ distributed.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
@@ -24,6 +24,7 @@ from reshare.plans.viewers import VIEWER_CANDIDATE_KEY, viewer_candidates
 DEFAULT_CUTOFF = "2026-11-15T00:00:00Z"
 
 FEATURES = ["reposts", "distinct_friends", "log_max_retweet", "log_max_favourite", "days_since_last",
+            "flagged_following", "flagged_not_following",
             "author_viewers", "author_reposts", "share_of_viewer", "friends_following_author",
             "author_follows_viewer", "changed_before"]
 
@@ -40,7 +41,9 @@ def pair_features(records: DataFrame, follows: DataFrame, changes: DataFrame,
                   F.log1p(F.greatest(F.max("retweet_count"), F.lit(0))).alias("log_max_retweet"),
                   F.log1p(F.greatest(F.max("favorite_count"), F.lit(0))).alias("log_max_favourite"),
                   ((F.unix_timestamp(cut) - F.unix_timestamp(F.max("timestamp"))) / 86400.0)
-                  .alias("days_since_last")))
+                  .alias("days_since_last"),
+                  F.count(F.when(F.col("author_following"), 1)).alias("flagged_following"),
+                  F.count(F.when(~F.col("author_following"), 1)).alias("flagged_not_following")))
     per_author = pairs.groupBy("author_id").agg(F.count(F.lit(1)).alias("author_viewers"),
                                                 F.sum("reposts").alias("author_reposts"))
     per_viewer = pairs.groupBy("viewer_id").agg(F.sum("reposts").alias("_viewer_reposts"))
@@ -82,11 +85,18 @@ def held_out(df: DataFrame) -> F.Column:
     return F.pmod(F.col("viewer_id"), F.lit(5)) == 0
 
 
-def train_follow_model(train: DataFrame, seed: int = 7) -> PipelineModel:
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4,
-                        seed=seed)
-    return Pipeline(stages=[assembler, gbt]).fit(train)
+def train_follow_model(train: DataFrame) -> PipelineModel:
+    """Logistic regression on log-scaled, standardised features; a linear
+    model stays stable when few follows are observed."""
+    logged = [f"log_{c}" for c in FEATURES]
+    steps = [SQLTransformer(statement="SELECT *, " + ", ".join(
+                 f"ln(1 + greatest(coalesce({c}, 0), 0)) AS log_{c}" for c in FEATURES)
+                 + " FROM __THIS__"),
+             VectorAssembler(inputCols=logged, outputCol="raw_features", handleInvalid="keep"),
+             StandardScaler(inputCol="raw_features", outputCol="features", withMean=True),
+             LogisticRegression(labelCol="label", featuresCol="features", regParam=0.05,
+                                elasticNetParam=0.0, maxIter=100)]
+    return Pipeline(stages=steps).fit(train)
 
 
 def follow_prediction(records: DataFrame, follows: DataFrame, changes: DataFrame,
