@@ -45,3 +45,18 @@ def follows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def follow_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``event_id, viewer_id, target_id, action, changed_at``."""
     return read_table(spark, tables_dir, FOLLOW_CHANGES)
+
+
+TIMELINE_EXPORT_SCHEMA = ("user_id BIGINT, viewer_id BIGINT, fetched_at TIMESTAMP, "
+                          "posts ARRAY<STRING>")
+
+
+def timeline_exports(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
+    """Timeline exports written as JSON lines (or Parquet), one fetch per line.
+
+    Each element of ``posts`` must be the post's JSON text; the declared
+    schema keeps it as a string, exactly as exported, and ids of 64 bits
+    keep all their digits.
+    """
+    reader = spark.read.schema(TIMELINE_EXPORT_SCHEMA)
+    return reader.json(path) if fmt == "json" else reader.parquet(path)

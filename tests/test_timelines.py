@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 from collections import defaultdict
 
 import brute
@@ -247,3 +248,15 @@ def test_friend_habits(spark, any_dir):
     got = {r["user_id"]: (r["distinct_authors"], r["top_author_id"], r["top_author_reposts"])
            for r in rows(tl.friend_author_diversity(tables.timelines(spark, any_dir)))}
     assert got == div
+
+
+def test_timeline_exports_keep_raw_posts(spark):
+    folder = fresh_dir(spark, "exports")
+    os.makedirs(folder)
+    line = {"user_id": 11, "viewer_id": 1, "fetched_at": "2026-05-01T00:00:00Z",
+            "posts": [_post(2099389915342045184, 11), None]}
+    with open(os.path.join(folder, "part-0.json"), "w", encoding="utf-8") as f:
+        f.write(json.dumps(line) + "\n")
+    got = rows(tables.timeline_exports(spark, folder))
+    assert got[0]["posts"][0] == line["posts"][0] and got[0]["posts"][1] is None
+    assert json.loads(got[0]["posts"][0])["id"] == 2099389915342045184
