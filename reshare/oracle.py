@@ -16,6 +16,11 @@ ORACLE_SQL: dict[str, str] = {
     "who_to_follow_per_viewer": viewers.WHO_TO_FOLLOW_PER_VIEWER_SQL,
     "original_post_reposts": originals.ORIGINAL_POST_REPOSTS_SQL,
     "trending_authors_hourly": history.TRENDING_AUTHORS_HOURLY_SQL,
+    "ranking_as_of": history.RANKING_AS_OF_SQL,
+    "new_candidates_since": history.NEW_CANDIDATES_SINCE_SQL,
+    "top_original_posts": originals.TOP_ORIGINAL_POSTS_SQL,
+    "latest_posts_per_friend": timelines.LATEST_POSTS_PER_FRIEND_SQL,
+    "repost_share_by_friend": timelines.REPOST_SHARE_SQL,
     "topic_partition_summary": topic_health.PARTITION_SUMMARY_SQL,
     "offset_gaps": topic_health.OFFSET_GAPS_SQL,
     "key_volume": topic_health.KEY_VOLUME_SQL,

@@ -112,3 +112,34 @@ SELECT date_trunc('hour', first_seen) AS hour, author_screen_name AS screen_name
        count(*) AS reposts, count(DISTINCT friend_screen_name) AS friends
 FROM firsts GROUP BY 1, 2
 """
+
+# The ranking from records up to 2026-11-15T00:00:00Z, numbered.
+RANKING_AS_OF_SQL = f"""
+WITH posts AS ({VALID_POSTS_SQL}
+               AND "timestamp" <= TIMESTAMPTZ '2026-11-15 00:00:00+00'),
+candidates AS (
+  SELECT DISTINCT post_id, friend_screen_name, original_id, author_screen_name,
+         author_following, retweet_count, favorite_count
+  FROM posts WHERE is_repost AND author_following = false),
+ranking AS (
+  SELECT author_screen_name AS screen_name, count(*) AS number_connections_who_retweeted,
+         max(retweet_count) AS max_retweet, max(favorite_count) AS max_favourite
+  FROM candidates GROUP BY author_screen_name)
+SELECT *, CAST(row_number() OVER (ORDER BY max_retweet DESC NULLS LAST,
+                                  screen_name ASC NULLS LAST) AS INTEGER) AS position
+FROM ranking
+"""
+
+# Authors whose first candidate record is later than 2026-11-15T00:00:00Z.
+NEW_CANDIDATES_SINCE_SQL = f"""
+WITH posts AS ({VALID_POSTS_SQL}),
+firsts AS (
+  SELECT post_id, friend_screen_name, original_id, author_screen_name, retweet_count,
+         favorite_count, min(ts) AS first_seen
+  FROM posts WHERE is_repost AND author_following = false
+  GROUP BY ALL)
+SELECT author_screen_name AS screen_name, min(first_seen) AS first_seen,
+       count(*) AS candidate_reposts
+FROM firsts GROUP BY author_screen_name
+HAVING min(first_seen) > TIMESTAMP '2026-11-15 00:00:00'
+"""

@@ -118,3 +118,16 @@ FROM ({VALID_POSTS_SQL}) AS posts
 WHERE original_id IS NOT NULL
 GROUP BY original_id
 """
+
+# The twenty originals reposted by the most distinct friends.
+TOP_ORIGINAL_POSTS_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY reposting_friends DESC, max_retweet DESC NULLS LAST,
+                                 original_id) AS INTEGER) AS position,
+         original_id, reposting_friends, max_retweet
+  FROM (SELECT original_id, count(DISTINCT friend_screen_name) AS reposting_friends,
+               max(retweet_count) AS max_retweet
+        FROM ({VALID_POSTS_SQL}) AS posts
+        WHERE original_id IS NOT NULL GROUP BY original_id) AS per_original) AS ranked
+WHERE position <= 20
+"""
