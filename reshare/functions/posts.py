@@ -154,9 +154,9 @@ POST_SCHEMA = (
     "retweeted_status STRUCT<id: VARIANT, created_at: VARIANT, "
     "user: STRUCT<id: VARIANT, screen_name: VARIANT, following: BOOLEAN>, "
     "retweet_count: INT, favorite_count: INT>, "
-    "_corrupt_record STRING")
+    "__unparsed_record__ STRING")
 
-PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "__unparsed_record__"}
 
 
 def _is_kind(v: Column, kind: str) -> Column:
@@ -218,7 +218,7 @@ def parse_records(records: DataFrame, keep: list[str] | None = None) -> DataFram
               .when(~F.is_valid_utf8(value_text), F.lit("not_utf8"))
               .when(~F.col("_closed"), F.lit("not_json"))
               .when(~F.col("_brace"), F.when(parses, F.lit("not_object")).otherwise("not_json"))
-              .when(p["_corrupt_record"].isNotNull(),
+              .when(p["__unparsed_record__"].isNotNull(),
                     F.when(parses, F.lit("type_error")).otherwise("not_json"))
               .when(~kinds_ok, F.lit("type_error")))
     judged = staged.select(*keep, "_p", F.inline(F.array(F.struct(reason.alias("reason")))))
