@@ -39,27 +39,37 @@ def topic_partition_summary(records: DataFrame) -> DataFrame:
                  F.max("timestamp").alias("max_timestamp")))
 
 
-def offset_gaps(records: DataFrame) -> DataFrame:
+def offset_gaps(records: DataFrame, block: int = LATE_BLOCK) -> DataFrame:
     """Maximal runs of absent offsets between each partition's least and
     greatest offset.
 
     Run boundaries are found with two anti-joins (an offset whose successor,
-    or predecessor, is absent), evenly spread by offset; only the boundaries,
-    as many as the gaps, are then ordered per partition.
+    or predecessor, is absent), evenly spread by offset.  Boundaries are then
+    paired within blocks of ``block`` offsets in parallel; a run end that is
+    the last boundary of its block takes the first run start of the later
+    blocks, from a summary with one row per block.
     """
     present = records.select(*RECORD_ID).distinct()
     nxt = present.select("topic", "partition", (F.col("offset") - 1).alias("offset"))
     prv = present.select("topic", "partition", (F.col("offset") + 1).alias("offset"))
     ends = present.join(nxt, RECORD_ID, "left_anti").withColumn("kind", F.lit(1))
     starts = present.join(prv, RECORD_ID, "left_anti").withColumn("kind", F.lit(0))
-    bounds = ends.union(starts)
-    w = Window.partitionBy("topic", "partition").orderBy("offset", "kind")
-    paired = bounds.select("*", F.lead("offset").over(w).alias("next_offset"),
-                           F.lead("kind").over(w).alias("next_kind"))
-    gaps = paired.where((F.col("kind") == 1) & (F.col("next_kind") == 0))
-    return gaps.select("topic", "partition", (F.col("offset") + 1).alias("gap_start"),
-                       (F.col("next_offset") - 1).alias("gap_end"),
-                       (F.col("next_offset") - F.col("offset") - 1).alias("missing"))
+    bounds = ends.union(starts).withColumn("_block", F.floor(F.col("offset") / block))
+    w = Window.partitionBy("topic", "partition", "_block").orderBy("offset", "kind")
+    paired = bounds.select("*", F.lead("offset").over(w).alias("_next"))
+    first_starts = (bounds.groupBy("topic", "partition", "_block")
+                    .agg(F.min(F.when(F.col("kind") == 0, F.col("offset"))).alias("_first")))
+    carried = first_starts.select(
+        "topic", "partition", "_block",
+        F.min("_first").over(Window.partitionBy("topic", "partition").orderBy("_block")
+                             .rowsBetween(1, Window.unboundedFollowing)).alias("_later"))
+    gap_ends = (paired.where(F.col("kind") == 1)
+                .join(carried, ["topic", "partition", "_block"], "left")
+                .withColumn("next_start", F.coalesce("_next", "_later"))
+                .where(F.col("next_start").isNotNull()))
+    return gap_ends.select("topic", "partition", (F.col("offset") + 1).alias("gap_start"),
+                           (F.col("next_start") - 1).alias("gap_end"),
+                           (F.col("next_start") - F.col("offset") - 1).alias("missing"))
 
 
 def key_partition_conflicts(records: DataFrame) -> DataFrame:
