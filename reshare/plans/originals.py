@@ -50,8 +50,10 @@ def counter_versions(records: DataFrame, topic: str | None = DEFAULT_TOPIC) -> D
     """Per original post: distinct counter pairs seen, counter ranges, and
     whether a later record ever showed a smaller repost counter.
 
-    Records are first reduced to one row per (original, timestamp), so the
-    ordered scan per original runs over distinct times only.
+    Records are first reduced to one row per (original, timestamp).  The
+    running maximum of earlier counters is taken within each day in
+    parallel, with the maxima of earlier days (one row per day) carried in,
+    so a much-reposted original is not scanned in a single task.
     """
     reposts = _reposts(records, topic, ["timestamp"])
     summary = (reposts.groupBy("original_id")
@@ -62,28 +64,45 @@ def counter_versions(records: DataFrame, topic: str | None = DEFAULT_TOPIC) -> D
                     F.max("favorite_count").alias("max_favourite")))
     at_time = (reposts.where(F.col("retweet_count").isNotNull())
                .groupBy("original_id", "timestamp")
-               .agg(F.min("retweet_count").alias("low"), F.max("retweet_count").alias("high")))
-    earlier = Window.partitionBy("original_id").orderBy("timestamp").rowsBetween(
+               .agg(F.min("retweet_count").alias("low"), F.max("retweet_count").alias("high"))
+               .withColumn("_day", F.to_date("timestamp")))
+    day_high = at_time.groupBy("original_id", "_day").agg(F.max("high").alias("_dh"))
+    carried = day_high.select(
+        "original_id", "_day",
+        F.max("_dh").over(Window.partitionBy("original_id").orderBy("_day")
+                          .rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
+    earlier = Window.partitionBy("original_id", "_day").orderBy("timestamp").rowsBetween(
         Window.unboundedPreceding, -1)
-    drops = (at_time.select("original_id",
-                            (F.col("low") < F.max("high").over(earlier)).alias("drop"))
+    scanned = at_time.join(carried, ["original_id", "_day"]).withColumn(
+        "_prev", F.greatest(F.max("high").over(earlier), F.col("_carry")))
+    drops = (scanned.select("original_id", (F.col("low") < F.col("_prev")).alias("drop"))
              .groupBy("original_id").agg(F.max("drop").alias("decreased")))
     return (summary.join(drops, "original_id", "left")
             .select("original_id", "versions", "min_retweet", "max_retweet", "min_favourite",
                     "max_favourite", F.coalesce("decreased", F.lit(False)).alias("decreased")))
 
 
-def lower_median(values: DataFrame, group: list[str], value: str, name: str) -> DataFrame:
+def lower_median(values: DataFrame, group: list[str], value: str, name: str,
+                 block: int = 3600) -> DataFrame:
     """Exact lower median (the value at rank ceil(n/2)) per group.
 
     Values are first counted per (group, value), so a hot group shrinks to
-    its distinct values before the ordered scan.
+    its distinct values.  Running counts are then taken within blocks of
+    ``block`` consecutive values in parallel, with the counts of all lower
+    blocks (one row per block) carried in, so no group is ordered in a
+    single task.
     """
-    counted = values.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*group).orderBy(value)
-    running = counted.select(
-        *group, value, F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_run"),
-        F.sum("_c").over(Window.partitionBy(*group)).alias("_n"))
+    counted = (values.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
+               .withColumn("_blk", F.floor(F.col(value) / block)))
+    per_block = counted.groupBy(*group, "_blk").agg(F.sum("_c").alias("_bc"))
+    lower = Window.partitionBy(*group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = per_block.select(*group, "_blk",
+                              F.coalesce(F.sum("_bc").over(lower), F.lit(0)).alias("_before"),
+                              F.sum("_bc").over(Window.partitionBy(*group)).alias("_n"))
+    inner = Window.partitionBy(*group, "_blk").orderBy(value).rowsBetween(
+        Window.unboundedPreceding, 0)
+    running = (counted.join(blocks, [*group, "_blk"])
+               .withColumn("_run", F.col("_before") + F.sum("_c").over(inner)))
     hit = running.where(F.col("_run") >= F.ceil(F.col("_n") / 2))
     return hit.groupBy(*group).agg(F.min(value).alias(name))
 
