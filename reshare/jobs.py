@@ -8,7 +8,9 @@ DataFrame; streaming jobs run their stream over the folder to completion
 return what the stream wrote.
 
 Jobs with a viewer parameter default to the smallest viewer id in the
-friend lists; jobs with a moment default to :data:`DEFAULT_MOMENT`.
+friend lists; jobs with a moment default to :data:`DEFAULT_MOMENT`.  Before
+reading, each job sets the session to UTC with adaptive execution on, since
+days and hours in the results are UTC.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from reshare.functions.records import DEFAULT_TOPIC
 from reshare.operators.ranking import with_position
 from reshare.plans import (approx, follow_graph, history, ingest, learn, originals, quality,
                            recommend, stores, timelines as tl, topic_health, viewers)
-from reshare.session import fresh_dir
+from reshare.session import apply_session_defaults, fresh_dir
 from reshare.sinks import state_table
 from reshare.sinks.actions import JsonLinesAction, for_each_post
 from reshare.sources import tables
@@ -31,20 +33,38 @@ DEFAULT_MOMENT = "2026-11-15T00:00:00Z"
 
 
 def _records(spark: SparkSession, d: str) -> DataFrame:
+    apply_session_defaults(spark)
     return tables.topic_records(spark, d)
 
 
+def _follows(spark: SparkSession, d: str) -> DataFrame:
+    apply_session_defaults(spark)
+    return tables.follows(spark, d)
+
+
+def _timelines(spark: SparkSession, d: str) -> DataFrame:
+    apply_session_defaults(spark)
+    return tables.timelines(spark, d)
+
+
+def _changes(spark: SparkSession, d: str) -> DataFrame:
+    apply_session_defaults(spark)
+    return tables.follow_changes(spark, d)
+
+
 def _first_viewer(spark: SparkSession, d: str) -> Column:
     """The smallest viewer id in the friend lists, as a scalar subquery."""
     return tables.follows(spark, d).select(F.min("viewer_id")).scalar()
 
 
 def _topic_stream(spark: SparkSession, d: str) -> DataFrame:
+    apply_session_defaults(spark)
     source = TopicSource(path=d, glob=f"{tables.TOPIC_RECORDS}.parquet")
     return read_topic_stream(spark, source)
 
 
 def _table_stream(spark: SparkSession, d: str, name: str) -> DataFrame:
+    apply_session_defaults(spark)
     schema = tables.read_table(spark, d, name).schema
     return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
             .parquet(d))
@@ -86,12 +106,12 @@ def who_to_follow_by_author_id(spark: SparkSession, tables_dir: str) -> DataFram
 
 def who_to_follow_per_viewer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return viewers.who_to_follow_per_viewer(_records(spark, tables_dir),
-                                            tables.follows(spark, tables_dir))
+                                            _follows(spark, tables_dir))
 
 
 def top_authors_per_viewer(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     return viewers.top_authors_per_viewer(_records(spark, tables_dir),
-                                          tables.follows(spark, tables_dir), k)
+                                          _follows(spark, tables_dir), k)
 
 
 def ranking_as_of(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_MOMENT) -> DataFrame:
@@ -157,7 +177,7 @@ def renamed_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def following_flag_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.following_flag_conflicts(_records(spark, tables_dir),
-                                            tables.follows(spark, tables_dir))
+                                            _follows(spark, tables_dir))
 
 
 # --- topic health ------------------------------------------------------------
@@ -224,7 +244,7 @@ def author_cooccurrence(spark: SparkSession, tables_dir: str, support: int = 2)
 # --- follow graph ------------------------------------------------------------
 
 def friend_ids(spark: SparkSession, tables_dir: str, viewer_id: int | None = None) -> DataFrame:
-    follows = tables.follows(spark, tables_dir)
+    follows = _follows(spark, tables_dir)
     v = viewer_id if viewer_id is not None else _first_viewer(spark, tables_dir)
     return follow_graph.friend_ids(follows, v)
 
@@ -233,45 +253,45 @@ def current_follows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the follow state into a fresh persistent table and return the
     followed pairs."""
     store = fresh_dir(spark, "current-follows")
-    stores.merge_current_follows(spark, store, tables.follows(spark, tables_dir),
-                                 tables.follow_changes(spark, tables_dir))
+    stores.merge_current_follows(spark, store, _follows(spark, tables_dir),
+                                 _changes(spark, tables_dir))
     return stores.read_current_follows(spark, store)
 
 
 def follower_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return follow_graph.follower_counts(tables.follows(spark, tables_dir))
+    return follow_graph.follower_counts(_follows(spark, tables_dir))
 
 
 def mutual_follows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return follow_graph.mutual_follows(tables.follows(spark, tables_dir))
+    return follow_graph.mutual_follows(_follows(spark, tables_dir))
 
 
 def friends_of_friends(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return follow_graph.friends_of_friends(tables.follows(spark, tables_dir))
+    return follow_graph.friends_of_friends(_follows(spark, tables_dir))
 
 
 def follow_graph_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return follow_graph.follow_graph_pagerank(tables.follows(spark, tables_dir))
+    return follow_graph.follow_graph_pagerank(_follows(spark, tables_dir))
 
 
 def personalized_pagerank(spark: SparkSession, tables_dir: str,
                           viewer_id: int | None = None) -> DataFrame:
-    follows = tables.follows(spark, tables_dir)
+    follows = _follows(spark, tables_dir)
     if viewer_id is None:
         viewer_id = follows.select(F.min("viewer_id")).first()[0]
     return follow_graph.personalized_pagerank(follows, viewer_id)
 
 
 def follow_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return follow_graph.follow_graph_components(tables.follows(spark, tables_dir))
+    return follow_graph.follow_graph_components(_follows(spark, tables_dir))
 
 
 def follow_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return follow_graph.follow_communities(tables.follows(spark, tables_dir))
+    return follow_graph.follow_communities(_follows(spark, tables_dir))
 
 
 def friend_list_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return follow_graph.friend_list_changes(tables.follows(spark, tables_dir))
+    return follow_graph.friend_list_changes(_follows(spark, tables_dir))
 
 
 # --- timelines and harvest ----------------------------------------------------
@@ -279,33 +299,33 @@ def friend_list_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_timelines(spark: SparkSession, tables_dir: str, viewer_id: int | None = None,
                      cap: int = 200) -> DataFrame:
     v = viewer_id if viewer_id is not None else _first_viewer(spark, tables_dir)
-    return ingest.ingest_timelines(tables.follows(spark, tables_dir),
-                                   tables.timelines(spark, tables_dir), v, cap)
+    return ingest.ingest_timelines(_follows(spark, tables_dir),
+                                   _timelines(spark, tables_dir), v, cap)
 
 
 def ingest_timelines_all_viewers(spark: SparkSession, tables_dir: str, cap: int = 200) -> DataFrame:
-    return ingest.ingest_timelines_all_viewers(tables.follows(spark, tables_dir),
-                                               tables.timelines(spark, tables_dir), cap)
+    return ingest.ingest_timelines_all_viewers(_follows(spark, tables_dir),
+                                               _timelines(spark, tables_dir), cap)
 
 
 def ingest_reconciliation(spark: SparkSession, tables_dir: str, cap: int = 200) -> DataFrame:
-    return ingest.ingest_reconciliation(tables.follows(spark, tables_dir),
-                                        tables.timelines(spark, tables_dir),
+    return ingest.ingest_reconciliation(_follows(spark, tables_dir),
+                                        _timelines(spark, tables_dir),
                                         _records(spark, tables_dir), cap)
 
 
 def flatten_timelines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tl.flatten_timelines(tables.timelines(spark, tables_dir))
+    return tl.flatten_timelines(_timelines(spark, tables_dir))
 
 
 def latest_posts_per_friend(spark: SparkSession, tables_dir: str, cap: int = 200) -> DataFrame:
-    return tl.latest_posts_per_friend(tables.timelines(spark, tables_dir), cap)
+    return tl.latest_posts_per_friend(_timelines(spark, tables_dir), cap)
 
 
 def post_store_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the timeline exports into a fresh post store and return it."""
     store = fresh_dir(spark, "post-store")
-    stores.merge_post_store(spark, store, tables.timelines(spark, tables_dir))
+    stores.merge_post_store(spark, store, _timelines(spark, tables_dir))
     return stores.read_post_store(spark, store)
 
 
@@ -313,37 +333,37 @@ def latest_timeline_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the newest fetch per (viewer, friend) into a fresh table and
     return it."""
     store = fresh_dir(spark, "timeline-snapshots")
-    stores.merge_timeline_snapshots(spark, store, tables.timelines(spark, tables_dir))
+    stores.merge_timeline_snapshots(spark, store, _timelines(spark, tables_dir))
     return state_table.read_table(spark, store)
 
 
 def harvest_coverage(spark: SparkSession, tables_dir: str, cap: int = 200) -> DataFrame:
-    return tl.harvest_coverage(tables.follows(spark, tables_dir),
-                               tables.timelines(spark, tables_dir), cap)
+    return tl.harvest_coverage(_follows(spark, tables_dir),
+                               _timelines(spark, tables_dir), cap)
 
 
 def fetch_health_daily(spark: SparkSession, tables_dir: str, cap: int = 200) -> DataFrame:
-    return tl.fetch_health_daily(tables.timelines(spark, tables_dir), cap)
+    return tl.fetch_health_daily(_timelines(spark, tables_dir), cap)
 
 
 def repost_share_by_friend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tl.repost_share_by_friend(tables.timelines(spark, tables_dir))
+    return tl.repost_share_by_friend(_timelines(spark, tables_dir))
 
 
 def friend_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tl.friend_daily_activity(tables.timelines(spark, tables_dir))
+    return tl.friend_daily_activity(_timelines(spark, tables_dir))
 
 
 def friend_author_diversity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tl.friend_author_diversity(tables.timelines(spark, tables_dir))
+    return tl.friend_author_diversity(_timelines(spark, tables_dir))
 
 
 def sink_custom_action(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hand every harvested (friend, post) pair to an action that appends it
     as a JSON line to a shared folder, then read back what it wrote."""
     out = fresh_dir(spark, "custom-action")
-    pairs = ingest.newest_friend_posts(tables.follows(spark, tables_dir),
-                                       tables.timelines(spark, tables_dir))
+    pairs = ingest.newest_friend_posts(_follows(spark, tables_dir),
+                                       _timelines(spark, tables_dir))
     for_each_post(pairs, JsonLinesAction(out))
     return spark.read.schema("friend_id BIGINT, post STRING").json(out)
 
@@ -353,12 +373,12 @@ def sink_custom_action(spark: SparkSession, tables_dir: str) -> DataFrame:
 def follow_prediction(spark: SparkSession, tables_dir: str,
                       cutoff: str = learn.DEFAULT_CUTOFF) -> DataFrame:
     model_path = fresh_dir(spark, "follow-model")
-    return learn.follow_prediction(_records(spark, tables_dir), tables.follows(spark, tables_dir),
-                                   tables.follow_changes(spark, tables_dir), cutoff, model_path)
+    return learn.follow_prediction(_records(spark, tables_dir), _follows(spark, tables_dir),
+                                   _changes(spark, tables_dir), cutoff, model_path)
 
 
 def author_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return learn.author_embeddings(_records(spark, tables_dir), tables.follows(spark, tables_dir))
+    return learn.author_embeddings(_records(spark, tables_dir), _follows(spark, tables_dir))
 
 
 # --- streams -----------------------------------------------------------------
@@ -405,7 +425,7 @@ def stream_author_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_viewer_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
     table, chk = fresh_dir(spark, "viewer-rankings"), fresh_dir(spark, "viewer-rankings-chk")
     _run(streams.stream_viewer_rankings(_topic_stream(spark, tables_dir),
-                                        tables.follows(spark, tables_dir), table, chk))
+                                        _follows(spark, tables_dir), table, chk))
     return spark.read.parquet(table).select("viewer_id", "author_id", "reposts",
                                             "distinct_friends", "max_retweet", "max_favourite")
 
@@ -432,7 +452,7 @@ def stream_follow_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_ingest_timelines(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, chk = fresh_dir(spark, "stream-ingest"), fresh_dir(spark, "stream-ingest-chk")
     _run(streams.stream_ingest_timelines(_table_stream(spark, tables_dir, tables.TIMELINES),
-                                         tables.follows(spark, tables_dir), out, chk))
+                                         _follows(spark, tables_dir), out, chk))
     return spark.read.parquet(out).select("key", "value", "topic", "partition", "viewer_id",
                                           "fetched_at")
 

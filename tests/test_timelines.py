@@ -260,3 +260,11 @@ def test_timeline_exports_keep_raw_posts(spark):
     got = rows(tables.timeline_exports(spark, folder))
     assert got[0]["posts"][0] == line["posts"][0] and got[0]["posts"][1] is None
     assert json.loads(got[0]["posts"][0])["id"] == 2099389915342045184
+
+
+def test_jobs_report_utc_days_in_any_session_zone(spark, small_dir):
+    from reshare import jobs
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    got = {r["day"]: r["fetches"] for r in rows(jobs.fetch_health_daily(spark, small_dir))}
+    assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+    assert got == {day: v[0] for day, v in brute.fetch_health(brute.load(small_dir, "timelines")).items()}
