@@ -5,7 +5,8 @@
   the task, and so the job.
 * **Files**: Parquet laid out by ``topic``, ``partition`` and ``harvest``,
   with dynamic partition overwrite, so rerunning a harvest replaces its own
-  files instead of adding copies.
+  files instead of adding copies.  Each record carries its write time as
+  ``timestamp``; offsets are the broker's to assign, so files have none.
 
 Records are repartitioned by ``partition`` before the write, so each topic
 partition's records are written by one task, in one file per harvest.
@@ -52,7 +53,8 @@ def write_records(records: DataFrame, sink: TopicSink, harvest: str = "default")
         return
     out = (records.withColumn("topic", F.lit(sink.topic))
            .withColumn("harvest", F.lit(harvest))
+           .withColumn("timestamp", F.current_timestamp())
            .repartition("partition"))
-    (out.select(*cols, "topic", "partition", "harvest").write
+    (out.select(*cols, "timestamp", "topic", "partition", "harvest").write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("topic", "partition", "harvest").parquet(sink.path))
