@@ -8,8 +8,9 @@
   files instead of adding copies.  Each record carries its write time as
   ``timestamp``; offsets are the broker's to assign, so files have none.
 
-Records are repartitioned by ``partition`` before the write, so each topic
-partition's records are written by one task, in one file per harvest.
+Before a file write, records are spread by topic partition and a hash of
+the value over ``spread`` slots, so a hot partition is written by several
+tasks while each partition still gets a bounded number of files.
 """
 
 from __future__ import annotations
@@ -45,7 +46,8 @@ def with_viewer_header(records: DataFrame, viewer_col: str = "viewer_id") -> Dat
     return records.withColumn("headers", F.array(header))
 
 
-def write_records(records: DataFrame, sink: TopicSink, harvest: str = "default") -> None:
+def write_records(records: DataFrame, sink: TopicSink, harvest: str = "default",
+                  spread: int = 8) -> None:
     """Append ``key, value`` (and ``headers`` when present) to the topic."""
     cols = ["key", "value"] + (["headers"] if "headers" in records.columns else [])
     if sink.servers:
@@ -54,7 +56,7 @@ def write_records(records: DataFrame, sink: TopicSink, harvest: str = "default")
     out = (records.withColumn("topic", F.lit(sink.topic))
            .withColumn("harvest", F.lit(harvest))
            .withColumn("timestamp", F.current_timestamp())
-           .repartition("partition"))
+           .repartition("partition", F.pmod(F.xxhash64("value"), F.lit(spread))))
     (out.select(*cols, "timestamp", "topic", "partition", "harvest").write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("topic", "partition", "harvest").parquet(sink.path))
