@@ -65,9 +65,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, source: int | None = None,
     spread evenly over all nodes.  With ``source``, both go to that node
     (personalized PageRank), and only nodes reached from it are kept.
 
-    Each iteration is checkpointed, so lineage stays one iteration long;
-    every few iterations the L1 change over the last one is measured and the
-    loop stops once it is below ``tol``.
+    PageRank checkpoints every iteration; a personalized step reads the
+    previous scores only once, so a few steps are chained between
+    checkpoints.  At each check the L1 change since the previous saved state
+    is measured and the loop stops once it is below ``tol``.
     """
     spark = edges.sparkSession
     edges = _materialise(edges.select("src", "dst"))
@@ -83,10 +84,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, source: int | None = None,
         ranks = _materialise(home.select("node", F.lit(1.0).alias("score")))
     prev = ranks
     for i in range(1, max_iter + 1):
-        flow = (ranks.join(weighted, ranks.node == weighted.src)
-                .select(F.col("dst").alias("node"), (F.col("score") * F.col("w")).alias("score")))
-        stuck = ranks.join(out_deg, ranks.node == out_deg.src, "left_anti")
         if source is None:
+            flow = (ranks.join(weighted, ranks.node == weighted.src)
+                    .select(F.col("dst").alias("node"),
+                            (F.col("score") * F.col("w")).alias("score")))
+            stuck = ranks.join(out_deg, ranks.node == out_deg.src, "left_anti")
             spill = stuck.select(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
             inflow = flow.groupBy("node").agg(F.sum("score").alias("inflow"))
             base = F.lit((1.0 - damping) / n) + F.lit(damping / n) * spill
@@ -94,22 +96,35 @@ def pagerank(edges: DataFrame, damping: float = 0.85, source: int | None = None,
                    .select("node", (base + damping * F.coalesce("inflow", F.lit(0.0)))
                            .alias("score")))
         else:
-            home_score = stuck.select(F.lit(source).cast("bigint").alias("node"),
-                                      (damping * F.col("score")).alias("score"))
-            jump = spark.range(1).select(F.lit(source).cast("bigint").alias("node"),
-                                         F.lit(1.0 - damping).alias("score"))
-            new = (flow.select("node", (damping * F.col("score")).alias("score"))
-                   .unionByName(home_score).unionByName(jump)
-                   .unionByName(ranks.select("node", F.lit(0.0).alias("score")))
-                   .groupBy("node").agg(F.sum("score").alias("score")))
-        prev, ranks = ranks, _materialise(new)
+            # One pass over the scores: each node sends its share along its
+            # out-edges, or all of it home when it has none, and keeps a zero
+            # row so it stays in the state.
+            walked = ranks.join(weighted, ranks.node == weighted.src, "left")
+            home = F.lit(source).cast("bigint")
+            moved = walked.select(F.inline(F.array(
+                F.struct(F.coalesce(F.col("dst"), home).alias("node"),
+                         (damping * F.col("score") * F.coalesce(F.col("w"), F.lit(1.0)))
+                         .alias("score")),
+                F.struct(F.col("node").alias("node"), F.lit(0.0).alias("score")))))
+            jump = spark.range(1).select(home.alias("node"), F.lit(1.0 - damping).alias("score"))
+            new = moved.unionByName(jump).groupBy("node").agg(F.sum("score").alias("score"))
+        if source is not None and i % CHECK_EVERY and i < max_iter:
+            # Personalized steps read the previous scores once, so a few can
+            # be chained before the next checkpoint.
+            ranks = new
+            continue
+        ranks = _materialise(new)
         if i % CHECK_EVERY and i < max_iter:
+            prev = ranks
             continue
+        # The change since the last saved state (one step for PageRank, a
+        # few for personalized PageRank, which only overstates the change).
         delta = (ranks.join(prev.withColumnRenamed("score", "old"), "node", "full")
                  .select(F.sum(F.abs(F.coalesce("score", F.lit(0.0))
                                      - F.coalesce("old", F.lit(0.0))))).first()[0])
         if delta is None or delta < tol:
             break
+        prev = ranks
     return ranks
 
 
