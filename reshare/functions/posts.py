@@ -106,7 +106,7 @@ def any_type_error(doc: Column) -> Column:
     return out
 
 
-def _edge_char(text: Column, first: bool) -> Column:
+def edge_char(text: Column, first: bool) -> Column:
     """The first (or last) character that is not JSON white space.  Only a
     short window of bytes at the edge is decoded and trimmed, unless it is
     all white space; white space and the JSON brackets are single bytes, so
@@ -123,7 +123,7 @@ def json_document(text: Column) -> Column:
     """The parsed document of valid UTF-8 text, or null when the text is not
     exactly one JSON value.  The variant parser stops after the first value,
     so text after a closing brace, bracket or quote is caught here."""
-    head, tail = _edge_char(text, True), _edge_char(text, False)
+    head, tail = edge_char(text, True), edge_char(text, False)
     closed = (F.when(head == "{", tail == "}")
               .when(head == "[", tail == "]")
               .when(head == '"', tail == '"')
@@ -191,8 +191,8 @@ def parse_records(records: DataFrame, keep: list[str] | None = None) -> DataFram
     text = raw_text("value")
     edges = records.select(
         *keep, "value",
-        F.inline(F.array(F.struct(_edge_char(text, True).alias("_head"),
-                                  _edge_char(text, False).alias("_tail")))))
+        F.inline(F.array(F.struct(edge_char(text, True).alias("_head"),
+                                  edge_char(text, False).alias("_tail")))))
     head, tail = F.col("_head"), F.col("_tail")
     closed = (F.when(head == "{", tail == "}")
               .when(head == "[", tail == "]")

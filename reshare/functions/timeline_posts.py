@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reshare.functions.posts import is_object, json_document
+from reshare.functions.posts import PARSE_OPTIONS, edge_char
 
 TIMELINE_ROW = ["user_id", "viewer_id", "fetched_at"]
 
@@ -38,30 +38,41 @@ def exploded_posts(timelines: DataFrame, distinct_rows: bool = True) -> DataFram
     return out.withColumn("position", F.col("position").cast("int"))
 
 
-def _bigint_field(doc: Column, path: str) -> Column:
-    node = F.variant_get(doc, path, "variant")
-    return F.when(F.schema_of_variant(node) == "BIGINT", F.variant_get(node, "$", "bigint"))
+# The fields the timeline jobs read, as a from_json schema of small variants.
+TIMELINE_POST_SCHEMA = ("id VARIANT, created_at VARIANT, retweet_count VARIANT, "
+                        "favorite_count VARIANT, retweeted_status VARIANT, "
+                        "__unparsed_record__ STRING")
+
+
+def _bigint(v: Column) -> Column:
+    return F.when(F.schema_of_variant(v) == "BIGINT", F.try_variant_get(v, "$", "bigint"))
 
 
 def parsed_timeline_posts(timelines: DataFrame, distinct_rows: bool = True) -> DataFrame:
     """Timeline posts with ``post_id`` and the fields the timeline jobs read:
     ``created_at_text``, ``is_repost`` (``retweeted_status`` present and not
     null), ``author_id`` (integer ``retweeted_status.user.id``) and the
-    post's own ``retweet_count`` and ``favorite_count``."""
+    post's own ``retweet_count`` and ``favorite_count``.
+
+    Each element is parsed once with a schema of only those fields; elements
+    that are not one JSON object, or have no integer id, are skipped."""
+    post = F.col("post")
+    looks_like_object = (edge_char(post, True) == "{") & (edge_char(post, False) == "}")
     staged = exploded_posts(timelines, distinct_rows).select(
-        "*", F.inline(F.array(F.struct(json_document(F.col("post")).alias("doc")))))
-    doc = F.col("doc")
-    is_obj = F.coalesce(is_object(doc), F.lit(False))
-    rs = F.variant_get(doc, "$.retweeted_status", "variant")
-    return (staged.where(is_obj)
+        "*", F.inline(F.array(F.struct(
+            F.when(looks_like_object, F.from_json(post, TIMELINE_POST_SCHEMA, PARSE_OPTIONS))
+            .alias("p")))))
+    p, rs = F.col("p"), F.col("p.retweeted_status")
+    parsed = p.isNotNull() & p["__unparsed_record__"].isNull()
+    return (staged.where(parsed)
             .select(*TIMELINE_ROW, "row_print", "position", "post",
-                    _bigint_field(doc, "$.id").alias("post_id"),
-                    F.try_variant_get(doc, "$.created_at", "string").alias("created_at_text"),
+                    _bigint(p["id"]).alias("post_id"),
+                    F.try_variant_get(p["created_at"], "$", "string").alias("created_at_text"),
                     F.coalesce(rs.isNotNull() & ~F.is_variant_null(rs), F.lit(False))
                     .alias("is_repost"),
-                    _bigint_field(doc, "$.retweeted_status.user.id").alias("author_id"),
-                    _bigint_field(doc, "$.retweet_count").alias("retweet_count"),
-                    _bigint_field(doc, "$.favorite_count").alias("favorite_count"))
+                    _bigint(F.variant_get(rs, "$.user.id", "variant")).alias("author_id"),
+                    _bigint(p["retweet_count"]).alias("retweet_count"),
+                    _bigint(p["favorite_count"]).alias("favorite_count"))
             .where(F.col("post_id").isNotNull()))
 
 
