@@ -12,6 +12,9 @@ from reshare.plans import (follow_graph, history, originals, quality, recommend,
 ORACLE_SQL: dict[str, str] = {
     "top_authors": recommend.TOP_AUTHORS_SQL,
     "author_reach": recommend.AUTHOR_REACH_SQL,
+    "who_to_follow_by_author_id": recommend.BY_AUTHOR_ID_SQL,
+    "top_authors_per_viewer": viewers.TOP_AUTHORS_PER_VIEWER_SQL,
+    "friend_author_diversity": timelines.FRIEND_AUTHOR_DIVERSITY_SQL,
     "parse_posts": quality.PARSE_POSTS_SQL,
     "who_to_follow_per_viewer": viewers.WHO_TO_FOLLOW_PER_VIEWER_SQL,
     "original_post_reposts": originals.ORIGINAL_POST_REPOSTS_SQL,
