@@ -16,6 +16,8 @@ ORACLE_SQL: dict[str, str] = {
     "top_authors_per_viewer": viewers.TOP_AUTHORS_PER_VIEWER_SQL,
     "friend_author_diversity": timelines.FRIEND_AUTHOR_DIVERSITY_SQL,
     "parse_posts": quality.PARSE_POSTS_SQL,
+    "handle_case_collisions": quality.HANDLE_CASE_COLLISIONS_SQL,
+    "renamed_authors": quality.RENAMED_AUTHORS_SQL,
     "who_to_follow_per_viewer": viewers.WHO_TO_FOLLOW_PER_VIEWER_SQL,
     "original_post_reposts": originals.ORIGINAL_POST_REPOSTS_SQL,
     "trending_authors_hourly": history.TRENDING_AUTHORS_HOURLY_SQL,
@@ -38,4 +40,5 @@ ORACLE_SQL: dict[str, str] = {
     "current_follows": follow_graph.CURRENT_FOLLOWS_SQL,
     "fetch_health_daily": timelines.FETCH_HEALTH_SQL,
     "flatten_timelines": timelines.FLATTEN_TIMELINES_SQL,
+    "latest_timeline_snapshot": timelines.LATEST_TIMELINE_SNAPSHOT_SQL,
 }
