@@ -128,35 +128,40 @@ def pagerank(edges: DataFrame, damping: float = 0.85, source: int | None = None,
     return ranks
 
 
-def weak_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Row count and order-free hash of the edges, to see whether a step changed them."""
+    return tuple(edges.select(F.count("*"), F.bit_xor(F.xxhash64("src", "dst"))).first())
+
+
+def weak_components(edges: DataFrame) -> DataFrame:
     """``node, component`` where component is the smallest id connected to
     the node, ignoring direction.
 
-    Min-label propagation with pointer jumping: each round a node takes the
-    smallest label among itself and its neighbours, then the label of its
-    label; rounds stop when no label changes.
+    Alternates two steps until the edges stay as they are.  The large star
+    links each node's larger neighbours to the smallest node it knows, the
+    small star does the same for its smaller neighbours and itself.  The edges
+    end as one star per component.  The number of rounds grows with the
+    logarithm of the component's size, also on long chains.
     """
-    both = (edges.select("src", "dst")
-            .union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .distinct())
-    both = _materialise(both)
-    labels = _materialise(graph_nodes(edges).select("node", F.col("node").alias("label")))
-    for _ in range(max_iter):
-        via_edges = (both.join(labels, both.src == labels.node)
-                     .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("nl")))
-        stepped = (labels.join(via_edges, "node", "left")
-                   .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        jumped = (stepped.alias("a")
-                  .join(stepped.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-                  .select(F.col("a.node").alias("node"),
-                          F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-                          .alias("label")))
-        jumped = _materialise(jumped)
-        changed = _changed(jumped, labels, "label").limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+    edges = _materialise(edges.select("src", "dst").distinct())
+    stars = _materialise(edges.where("src <> dst")
+                         .select(F.greatest("src", "dst").alias("src"),
+                                 F.least("src", "dst").alias("dst")).distinct())
+    before, now = None, _fingerprint(stars)
+    while now != before:
+        both = stars.union(stars.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        lowest = both.groupBy("src").agg(F.min("dst").alias("low"))
+        large = (both.join(lowest, "src").where("dst > src")
+                 .select(F.col("dst").alias("src"), F.least("src", "low").alias("dst")).distinct())
+        lowest = large.groupBy("src").agg(F.min("dst").alias("low"))
+        small = (large.join(lowest, "src")
+                 .select(F.inline(F.array(F.struct(F.col("src"), F.col("low").alias("dst")),
+                                          F.struct(F.col("dst").alias("src"), F.col("low").alias("dst")))))
+                 .where("src <> dst").distinct())
+        stars = _materialise(small)
+        before, now = now, _fingerprint(stars)
+    return (graph_nodes(edges).join(stars.withColumnRenamed("src", "node"), "node", "left")
+            .select("node", F.coalesce("dst", "node").alias("component")))
 
 
 def label_propagation(edges: DataFrame, max_iter: int = 10) -> DataFrame:
