@@ -9,11 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reshare.llm import bpe, exact_dedup, mixing, near_dedup, toxicity
+from reshare.llm import (
+    bpe, exact_dedup, licenses, mixing, near_dedup, pii, quality, toxicity, url_rules)
 
 MIX_WEIGHTS = [5.0, 2.0, 1.0]
 MIX_EPOCHS = 1.5
 TOXIC_SCORE = 0.3
+URL_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -52,3 +59,32 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (exact_dedup.exact_copies(table(spark, tables_dir, "documents"))
             .select(F.col("id").alias("doc_id"), "keep_id", "group_size", "kept",
                     F.col("digest").alias("text_sha256")))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of each document and whether it is good enough."""
+    return (quality.judge_quality(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+            .withColumnRenamed("id", "doc_id"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host, path and verdict of each page's url."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(table(spark, tables_dir, "pages"), rules).withColumnRenamed("id", "page_id")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds personal data."""
+    found = pii.find_personal_data(table(spark, tables_dir, "documents"))
+    certain = F.filter("spans", lambda s: s["rank"] < len(pii.CERTAIN))
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size("spans") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+              for kind in pii.CERTAIN]
+    return found.select(F.col("id").alias("doc_id"), *counts,
+                        F.sha2(pii.span_list(certain), 256).alias("base_sha256"),
+                        pii.span_list(F.col("spans")).alias("spans"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices in the documents, with their place and coverage."""
+    return licenses.scan_licenses(table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
