@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reshare.llm import (
-    bpe, exact_dedup, licenses, mixing, near_dedup, pii, quality, toxicity, url_rules)
+    bpe, exact_dedup, licenses, mixing, near_dedup, pii, quality, suffix_dedup,
+    toxicity, url_rules)
 
 MIX_WEIGHTS = [5.0, 2.0, 1.0]
 MIX_EPOCHS = 1.5
@@ -88,3 +89,11 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License notices in the documents, with their place and coverage."""
     return licenses.scan_licenses(table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text, and what is left."""
+    left = suffix_dedup.remove_repeats(table(spark, tables_dir, "documents"))
+    return left.select(F.col("id").alias("doc_id"), "n_bytes",
+                       (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

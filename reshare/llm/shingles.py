@@ -49,20 +49,27 @@ def chunks(texts: list[bytes], limit: int = CHUNK_BYTES) -> Iterator[tuple[int,
         yield first, texts[first:]
 
 
+def prefix_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Running hash sums and factors: ``(total[b] - total[a]) * back[a]`` is
+    the hash of ``data[a:b]`` wherever it stands."""
+    buf = np.frombuffer(data, np.uint8)
+    forward, back = _TABLES
+    if len(buf) >= len(forward):
+        forward, back = _powers(_BASE, len(buf) + 1), _powers(_INVERSE, len(buf) + 1)
+    sums = np.cumsum(_BYTE_CODES[buf] * forward[:len(buf)], dtype=np.uint64)
+    return np.concatenate((np.zeros(1, np.uint64), sums)), back
+
+
 def shingles(texts: list[bytes], n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all ``n``-word shingles and, for each text, the end of its
     share.  A text of fewer than ``n`` words, but at least one, has a single
     shingle of all its words."""
-    buf = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
+    data = b" ".join(texts) + b" "
     ends = np.cumsum([len(t) + 1 for t in texts])
-    forward, back = _TABLES
-    if len(buf) > len(forward):
-        forward, back = _powers(_BASE, len(buf)), _powers(_INVERSE, len(buf))
-    space = _SPACE[buf]
+    total, back = prefix_hashes(data)
+    space = _SPACE[np.frombuffer(data, np.uint8)]
     edges = np.flatnonzero(np.diff(np.concatenate(([True], space)).view(np.int8)))
     starts, stops = edges[0::2], edges[1::2]
-    total = np.concatenate((np.zeros(1, np.uint64),
-                            np.cumsum(_BYTE_CODES[buf] * forward[:len(buf)], dtype=np.uint64)))
     words = mix((total[stops] - total[starts]) * back[starts])
     last_word = np.searchsorted(starts, ends)  # words before the end of each text
     text_of = np.repeat(np.arange(len(texts)), np.diff(last_word, prepend=0))
