@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -193,44 +194,74 @@ def _anchor_rows(length: int, anchor: int):
     return rows
 
 
+def _merge_runs(owner: np.ndarray, first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Runs ``owner, first, count`` in order, with those that touch made one."""
+    order = np.lexsort((first, owner))
+    owner, first, count = owner[order], first[order], count[order]
+    if not len(order):
+        return owner, first, count
+    new = np.flatnonzero(np.concatenate(([True], (owner[1:] != owner[:-1])
+                                         | (first[1:] != first[:-1] + count[:-1]))))
+    return owner[new], first[new], np.add.reduceat(count, new)
+
+
 def _fragment_rows(length: int, anchor: int):
+    """Fragments around repeated anchors, each distinct one once per batch.
+
+    Its later copies in the batch repeat it whole.  They travel without text
+    and are dealt out by document, so that common passages do not pile up."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            known = np.flatnonzero(batch.column(0).is_valid().to_numpy(zero_copy_only=False))
+            batch = batch.take(pa.array(known))
             ids, shared = batch.column(0).to_numpy(), batch.column(2).to_pylist()
+            found: list[list] = [[], [], [], []]
+            cut: list[bytes] = []
             for start, part in chunks(_as_bytes(batch.column(1))):
                 text, first, count, key = fragments(part, length, anchor)
                 wanted = np.zeros(len(text), bool)
                 edges = np.searchsorted(text, np.arange(len(part) + 1))
                 for i, (a, b) in enumerate(zip(edges, edges[1:])):
                     own, times = np.unique(key[a:b], return_counts=True)
-                    known = np.concatenate((np.array(shared[start + i] or [], np.int64).view(np.uint64),
-                                            own[times > 1]))
-                    wanted[a:b] = np.isin(key[a:b], known)
+                    repeated = np.concatenate((np.array(shared[start + i] or [], np.int64).view(np.uint64),
+                                               own[times > 1]))
+                    wanted[a:b] = np.isin(key[a:b], repeated)
                 text, first, count, key = text[wanted], first[wanted], count[wanted], key[wanted]
-                cut = [part[t][f:f + c + length - 1]
-                       for t, f, c in zip(text.tolist(), first.tolist(), count.tolist())]
-                yield _batch(anchor=key.view(np.int64), id=ids[start + text], first=first,
-                             fragment=pa.array(cut, pa.binary()))
+                cut += [part[t][f:f + c + length - 1]
+                        for t, f, c in zip(text.tolist(), first.tolist(), count.tolist())]
+                for into, column in zip(found, (ids[start + text], first, count, key.view(np.int64))):
+                    into.append(column)
+            if not cut:
+                continue
+            owner, first, count, key = map(np.concatenate, found)
+            leader: dict[bytes, int] = {}
+            order = np.lexsort((first, owner)).tolist()
+            lead = np.array([leader.setdefault(cut[i], i) for i in order])
+            order = np.array(order)
+            kept = np.array(list(leader.values()))
+            later = order[(owner[order] != owner[lead]) | (first[order] != first[lead])]
+            yield _batch(anchor=key[kept], id=owner[kept], first=first[kept], count=count[kept],
+                         fragment=pa.array([cut[i] for i in kept.tolist()], pa.binary()))
+            owner, first, count = _merge_runs(owner[later], first[later], count[later])
+            yield _batch(anchor=owner, id=owner, first=first, count=count,
+                         fragment=pa.nulls(len(owner), pa.binary()))
 
     return rows
 
 
 def _sort_rows(length: int, shallow: int):
     def sort(anchors: list, ids: list, firsts: list, texts: list) -> pa.RecordBatch:
-        owner, first, count = _repeats(np.array(ids, np.int64), np.array(firsts, np.int64), texts,
-                                       length, shallow)
-        order = np.lexsort((first, owner))
-        owner, first, count = owner[order], first[order], count[order]
-        # Runs that touch become one.
-        new = np.flatnonzero(np.concatenate(([True], (owner[1:] != owner[:-1])
-                                             | (first[1:] != first[:-1] + count[:-1])))[:len(owner)])
-        total = np.add.reduceat(count, new) if len(new) else count
-        return _batch(id=owner[new], first=first[new], count=total)
+        owner, first, count = _merge_runs(*_repeats(np.array(ids, np.int64), np.array(firsts, np.int64), texts,
+                                                    length, shallow))
+        return _batch(id=owner, first=first, count=count)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[list] = [[], [], [], []]
         size = 0
         for batch in batches:
+            whole = batch.column(4).is_null()
+            yield batch.filter(whole).select(["id", "first", "count"])
+            batch = batch.filter(pc.invert(whole)).select(["anchor", "id", "first", "fragment"])
             for into, column in zip(held, batch.columns):
                 into += column.to_pylist()
             size += batch.column(3).nbytes
@@ -283,14 +314,16 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     nothing else a repeat.  Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    known = texts.where("id is not null")
-    anchors = known.mapInArrow(_anchor_rows(length, anchor), "id bigint, anchor bigint")
-    repeated = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Both uses of the anchors, and both of the texts, read the same shuffle.
+    anchors = (texts.where("id is not null").mapInArrow(_anchor_rows(length, anchor), "id bigint, anchor bigint")
+               .repartition("anchor"))
+    repeated = (anchors.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+                .where("low < high").select("anchor"))
     shared = (anchors.join(repeated, "anchor").groupBy("id")
               .agg(F.collect_list("anchor").alias("anchors")))
-    cut = (texts.join(shared, "id", "left").where("id is not null")
-           .select("id", "text", "anchors")
-           .mapInArrow(_fragment_rows(length, anchor), "anchor bigint, id bigint, first bigint, fragment binary"))
+    cut = (texts.join(shared, "id", "left").select("id", "text", "anchors")
+           .mapInArrow(_fragment_rows(length, anchor),
+                       "anchor bigint, id bigint, first bigint, count bigint, fragment binary"))
     runs = (cut.repartition("anchor").sortWithinPartitions("anchor")
             .mapInArrow(_sort_rows(length, shallow), "id bigint, first bigint, count bigint"))
     removed = runs.groupBy("id").agg(F.collect_list(F.struct("first", "count")).alias("runs"))
