@@ -315,7 +315,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     # Both uses of the anchors, and both of the texts, read the same shuffle.
-    anchors = (texts.where("id is not null").mapInArrow(_anchor_rows(length, anchor), "id bigint, anchor bigint")
+    anchors = (texts.where("id is not null").mapInArrow(_anchor_rows(length, anchor), "id bigint not null, anchor bigint not null")
                .repartition("anchor"))
     repeated = (anchors.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"))
                 .where("low < high").select("anchor"))

@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reshare.session import shared_dir
+
 MAX_TOXIC = 4000
 MAX_UNLABELLED = 12000
 _WORD = re.compile(r"[^\W\d_]+")
@@ -49,36 +51,18 @@ class Model:
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
-def _select(toxic: list[set[str]], unlabelled: list[set[str]], surprise: float, most: int) -> list[str]:
-    """Features that are more common in toxic than in unlabelled text by at
-    least ``surprise`` standard errors, so that chance finds stay out."""
-    inside, outside = Counter(), Counter()
-    for texts, counts in ((toxic, inside), (unlabelled, outside)):
-        for found in texts:
-            counts.update(found)
-    a, b = len(toxic), len(unlabelled)
-    gap = {}
-    for feature, n in inside.items():
-        pooled = (n + outside[feature] + 1) / (a + b + 2)
-        gap[feature] = (n / a - outside[feature] / b) / np.sqrt(pooled * (1 - pooled) * (1 / a + 1 / b))
-    return sorted((f for f, z in gap.items() if z >= surprise), key=lambda f: (-gap[f], f))[:most]
-
-
-def train(toxic: list[set[str]], unlabelled: list[set[str]], prior: float, rounds: int = 400,
-          rate: float = 0.05, ridge: float = 2e-3, surprise: float = 5.0,
-          most: int = 4000) -> Model:
+def train(names: list[str], toxic: list[list[int]], unlabelled: list[list[int]], prior: float,
+          rounds: int = 400, rate: float = 0.05, ridge: float = 2e-3) -> Model:
     """Fit by full-batch Adam on the non-negative risk
-    ``prior * R_toxic(+) + max(0, R_unlabelled(-) - prior * R_toxic(-))``."""
+    ``prior * R_toxic(+) + max(0, R_unlabelled(-) - prior * R_toxic(-))``.
+
+    A text is given by the places in ``names`` of the features it has.
+    """
     if not toxic or not unlabelled:
-        return Model({}, float(np.log(max(prior, 1e-6) / (1 - min(prior, 1 - 1e-6)))))
-    names = _select(toxic, unlabelled, surprise, most)
-    column = {f: i for i, f in enumerate(names)}
-    row, col = [], []
-    for r, found in enumerate(toxic + unlabelled):
-        hits = [column[f] for f in found & column.keys()]
-        row += [r] * len(hits)
-        col += hits
-    row, col = np.array(row, np.int64), np.array(col, np.int64)
+        return Model({}, float(np.log(prior / (1 - prior))))
+    sizes = [len(found) for found in toxic + unlabelled]
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    col = np.array([i for found in toxic + unlabelled for i in found], np.int64)
     n, p = len(toxic) + len(unlabelled), len(toxic)
     theta = np.zeros(len(names) + 1)
     theta[-1] = np.log(prior / (1 - prior))
@@ -101,14 +85,48 @@ def train(toxic: list[set[str]], unlabelled: list[set[str]], prior: float, round
         first += 0.1 * (gradient - first)
         second += 0.01 * (gradient ** 2 - second)
         theta -= rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
-    return Model({f: float(theta[i]) for f, i in column.items()}, float(theta[-1]))
+    return Model(dict(zip(names, theta[:-1].tolist())), float(theta[-1]))
 
 
-def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many toxic and how many other texts of a batch each feature
+    occurs; the empty feature is in all texts."""
     for batch in batches:
-        found = [" ".join(features(t)) for t in batch.column(1).to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.string())],
-                                         ["toxic", "features"])
+        counts = {True: Counter(), False: Counter()}
+        for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            counts[toxic].update(features(text) | {""})
+        names = list(counts[True].keys() | counts[False].keys())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(names, pa.string()), pa.array([counts[True][n] for n in names], pa.int64()),
+             pa.array([counts[False][n] for n in names], pa.int64())], ["feature", "toxic", "other"])
+
+
+def telling_features(texts: DataFrame, surprise: float = 5.0, most: int = 4000) -> list[str]:
+    """Features of ``texts`` (``toxic, text``) that are more common in toxic
+    than in unlabelled text by at least ``surprise`` standard errors, so that
+    chance finds stay out; at most ``most``."""
+    counts = (texts.mapInArrow(_feature_counts, "feature string, toxic bigint, other bigint")
+              .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
+    a, b = texts.select(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    if not a or not b:
+        return []
+    pooled = (F.col("toxic") + F.col("other") + 1) / (a + b + 2)
+    error = F.sqrt(pooled * (1 - pooled) * (1 / a + 1 / b))
+    gap = F.when(F.col("feature") != "", (F.col("toxic") / a - F.col("other") / b) / error)
+    best = counts.where("toxic > 1").withColumn("gap", gap).where(F.col("gap") >= surprise)
+    return [r.feature for r in best.orderBy(F.desc("gap"), "feature").limit(most).collect()]
+
+
+def _feature_places(names: list[str]):
+    place = {name: i for i, name in enumerate(names)}
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [sorted(place[f] for f in place.keys() & features(t)) for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))],
+                                             ["toxic", "places"])
+
+    return places
 
 
 def fit(docs: DataFrame, toxic_ids: DataFrame, prior: float, id_col: str = "doc_id",
@@ -122,16 +140,18 @@ def fit(docs: DataFrame, toxic_ids: DataFrame, prior: float, id_col: str = "doc_
         return (ids.where("id is not null").distinct().orderBy(order, "id").limit(most)
                 .withColumn("toxic", F.lit(toxic)))
 
+    shared_dir(docs.sparkSession)
     chosen = sample(toxic_ids, max_toxic, True).union(
-        sample(docs.select(F.col(id_col).alias("id")), max_unlabelled, False))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    # At most max_toxic + max_unlabelled ids are broadcast and as many rows collected.
-    rows = (texts.join(F.broadcast(chosen), "id").select("toxic", "text")
-            .mapInArrow(_feature_rows, "toxic boolean, features string").toArrow())
-    split = {True: [], False: []}
-    for toxic, found in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist()):
-        split[toxic].append(set(found.split()))
-    return train(split[True], split[False], prior)
+        sample(docs.select(F.col(id_col).alias("id")), max_unlabelled, False)).checkpoint()
+    # At most max_toxic + max_unlabelled ids are broadcast, and as many short
+    # lists of numbers collected.
+    texts = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+             .join(F.broadcast(chosen), "id").select("toxic", "text"))
+    names = telling_features(texts)
+    split: dict[bool, list[list[int]]] = {True: [], False: []}
+    for toxic, places in texts.mapInArrow(_feature_places(names), "toxic boolean, places array<int>").collect():
+        split[toxic].append(places)
+    return train(names, split[True], split[False], prior)
 
 
 def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -14,7 +14,7 @@ from reshare.llm import jobs
 from reshare.llm.licenses import NOTICES, align, scan_licenses
 from reshare.llm.mixing import mix_sources, mixed_documents
 from reshare.llm.quality import binomial_tail, judge_quality, safe_cutoffs
-from reshare.llm.toxicity import features, held_out, score, toxicity_model, train
+from reshare.llm.toxicity import held_out, score, toxicity_model, train
 
 
 def targets(sizes, weights, total, most):
@@ -82,7 +82,7 @@ def test_toxicity_on_held_out_labels(spark):
 
 
 def test_toxicity_of_odd_rows(spark):
-    model = train([features("bad word")] * 40, [features("fine text")] * 400 + [features("bad")] * 20, 0.1)
+    model = train(["bad"], [[0]] * 40, [[]] * 400 + [[0]] * 20, 0.1)
     docs = spark.createDataFrame([(1, None), (2, ""), (None, "fine " * 50_000 + "bad"), (1, "bad")],
                                  "doc_id bigint, text string")
     got = {(r.id, i): r.score for i, r in enumerate(score(docs, model).collect())}
