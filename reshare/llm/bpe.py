@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 LONG_PIECE = 64
-REMEMBERED = 700_000
+REMEMBERED = 400_000
 _NONE = np.iinfo(np.int64).max
 
 
