@@ -75,12 +75,18 @@ def is_object(node: Column) -> Column:
     return F.try_variant_get(node, "$", "struct<>").isNotNull()
 
 
+def _is_id(kind: Column) -> Column:
+    """Integers and strings.  Whole numbers of fewer than 19 digits are BIGINT
+    unless they were written with a fraction, as in 5.0."""
+    return (kind == "BIGINT") | (kind == "STRING") | kind.rlike(r"^DECIMAL\((19|[23][0-9]),0\)$")
+
+
 def _kind_ok(node: Column, kind: str) -> Column:
     if kind == "object":
         return is_object(node)
     t = F.schema_of_variant(node)
     if kind == "id":
-        return (t == "BIGINT") | (t == "STRING") | t.rlike(r"^DECIMAL\([0-9]+,0\)$")
+        return _is_id(t)
     if kind == "string":
         return t == "STRING"
     if kind == "boolean":
@@ -119,16 +125,25 @@ def edge_char(text: Column, first: bool) -> Column:
     return F.coalesce(F.nullif(near, F.lit("")), whole)
 
 
+def _closes_nothing(text: Column) -> Column:
+    """Whether text that parses inside an array leaves that array open.  Only
+    text with an object or value right before a closing bracket can fail."""
+    as_field = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    return F.when(text.rlike(r"\}\s*\]|^\s*[^{\s]"), as_field.isNotNull()).otherwise(F.lit(True))
+
+
 def json_document(text: Column) -> Column:
     """The parsed document of valid UTF-8 text, or null when the text is not
-    exactly one JSON value.  The variant parser stops after the first value,
-    so text after a closing brace, bracket or quote is caught here."""
-    head, tail = edge_char(text, True), edge_char(text, False)
-    closed = (F.when(head == "{", tail == "}")
-              .when(head == "[", tail == "]")
-              .when(head == '"', tail == '"')
-              .otherwise(F.lit(True)))
-    return F.when(F.is_valid_utf8(text) & closed, F.try_parse_json(text))
+    exactly one JSON value.
+
+    The variant parser stops after the first value.  The text is therefore
+    parsed as the only element of an array, where anything after the value is
+    an error, unless it closes the array itself; such text fails as the value
+    of an object's field.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(F.is_valid_utf8(text) & alone & _closes_nothing(text), F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def rejection_reason(value: Column, text: Column, doc: Column) -> Column:
@@ -147,23 +162,24 @@ POST_COLUMNS = ["post_id", "has_user", "friend_id", "friend_screen_name", "creat
 
 
 # The read fields as a from_json schema; ids and handles stay VARIANT so
-# their exact JSON type can be checked.
+# their exact JSON type can be checked.  The text is parsed as the only
+# element of an array, so that text after the post is an error.
 POST_SCHEMA = (
-    "id VARIANT, created_at VARIANT, "
-    "user STRUCT<id: VARIANT, screen_name: VARIANT>, "
-    "retweeted_status STRUCT<id: VARIANT, created_at: VARIANT, "
+    "__record__ ARRAY<STRUCT<id: VARIANT, created_at: VARIANT, "
+    "user: STRUCT<id: VARIANT, screen_name: VARIANT>, "
+    "retweeted_status: STRUCT<id: VARIANT, created_at: VARIANT, "
     "user: STRUCT<id: VARIANT, screen_name: VARIANT, following: BOOLEAN>, "
-    "retweet_count: INT, favorite_count: INT>, "
+    "retweet_count: INT, favorite_count: INT>>>, "
     "__unparsed_record__ STRING")
 
-PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "__unparsed_record__"}
+PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+                 "columnNameOfCorruptRecord": "__unparsed_record__"}
 
 
 def _is_kind(v: Column, kind: str) -> Column:
     """Null-safe type test of a small variant: true when null or of ``kind``."""
     t = F.schema_of_variant(v)
-    ok = ((t == "BIGINT") | (t == "STRING") | t.rlike(r"^DECIMAL\([0-9]+,0\)$")
-          if kind == "id" else t == "STRING")
+    ok = _is_id(t) if kind == "id" else t == "STRING"
     return F.coalesce(~_present(v) | ok, F.lit(True))
 
 
@@ -203,11 +219,14 @@ def parse_records(records: DataFrame, keep: list[str] | None = None) -> DataFram
         *keep, F.col("value").alias("_value"),
         F.inline(F.array(F.struct(
             usable.alias("_closed"), (head == "{").alias("_brace"),
-            F.when(usable & (head == "{"), F.from_json(text, POST_SCHEMA, PARSE_OPTIONS))
+            F.when(usable & (head == "{"),
+                   F.from_json(F.concat(F.lit('{"__record__":['), text, F.lit("]}")), POST_SCHEMA, PARSE_OPTIONS))
             .alias("_p")))))
-    p = F.col("_p")
+    parsed = F.col("_p")
+    p = F.get(parsed["__record__"], F.lit(0))
     value_text = raw_text("_value")
-    parses = F.try_parse_json(value_text).isNotNull()
+    parses = json_document(value_text).isNotNull()
+    whole = (F.size(parsed["__record__"]) == 1) & _closes_nothing(value_text)
     blank = (F.substring(value_text, 1, 1).rlike(r"^\s?$")
              & value_text.rlike(r"^\s*$"))
     kinds_ok = (_is_kind(p["id"], "id") & _is_kind(p["user"]["screen_name"], "string")
@@ -218,7 +237,7 @@ def parse_records(records: DataFrame, keep: list[str] | None = None) -> DataFram
               .when(~F.is_valid_utf8(value_text), F.lit("not_utf8"))
               .when(~F.col("_closed"), F.lit("not_json"))
               .when(~F.col("_brace"), F.when(parses, F.lit("not_object")).otherwise("not_json"))
-              .when(p["__unparsed_record__"].isNotNull(),
+              .when(parsed["__unparsed_record__"].isNotNull() | ~F.coalesce(whole, F.lit(False)),
                     F.when(parses, F.lit("type_error")).otherwise("not_json"))
               .when(~kinds_ok, F.lit("type_error")))
     judged = staged.select(*keep, "_p", F.inline(F.array(F.struct(reason.alias("reason")))))

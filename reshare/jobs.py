@@ -18,15 +18,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reshare.functions.records import DEFAULT_TOPIC
-from reshare.operators.ranking import with_position
+from reshare.functions.records import DEFAULT_TOPIC, viewer_id_header
 from reshare.plans import (approx, follow_graph, history, ingest, learn, originals, quality,
                            recommend, stores, timelines as tl, topic_health, viewers)
 from reshare.session import apply_session_defaults, fresh_dir
 from reshare.sinks import state_table
-from reshare.sinks.actions import JsonLinesAction, for_each_post
+from reshare.sinks.actions import JsonLinesAction, for_each_post, newest_snapshot
+from reshare.sinks.topic_sink import TopicSink, with_viewer_header, write_records
 from reshare.sources import tables
-from reshare.sources.topic import ENVELOPE, TopicSource, read_topic_stream
+from reshare.sources.topic import ENVELOPE, TopicSource, read_topic, read_topic_stream
 from reshare.streaming import jobs as streams
 
 DEFAULT_MOMENT = "2026-11-15T00:00:00Z"
@@ -57,17 +57,21 @@ def _first_viewer(spark: SparkSession, d: str) -> Column:
     return tables.follows(spark, d).select(F.min("viewer_id")).scalar()
 
 
+def _file_or_folder(d: str, name: str) -> str:
+    """A table's path for a stream.  As a pattern it may name one file or a
+    folder of part files; a plain path may only name a folder."""
+    return f"{d}/{name}[.]parquet"
+
+
 def _topic_stream(spark: SparkSession, d: str) -> DataFrame:
     apply_session_defaults(spark)
-    source = TopicSource(path=d, glob=f"{tables.TOPIC_RECORDS}.parquet")
-    return read_topic_stream(spark, source)
+    return read_topic_stream(spark, TopicSource(path=_file_or_folder(d, tables.TOPIC_RECORDS)))
 
 
 def _table_stream(spark: SparkSession, d: str, name: str) -> DataFrame:
     apply_session_defaults(spark)
     schema = tables.read_table(spark, d, name).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-            .parquet(d))
+    return spark.readStream.schema(schema).parquet(_file_or_folder(d, name))
 
 
 def _run(query) -> None:
@@ -296,16 +300,24 @@ def friend_list_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- timelines and harvest ----------------------------------------------------
 
+def _published(spark: SparkSession, records: DataFrame) -> DataFrame:
+    """Append ``records`` to a fresh topic folder and read the topic back."""
+    path = fresh_dir(spark, "topic")
+    write_records(records, TopicSink(path=path), harvest="all")
+    return read_topic(spark, TopicSource(path=path))
+
+
 def ingest_timelines(spark: SparkSession, tables_dir: str, viewer_id: int | None = None,
                      cap: int = 200) -> DataFrame:
     v = viewer_id if viewer_id is not None else _first_viewer(spark, tables_dir)
-    return ingest.ingest_timelines(_follows(spark, tables_dir),
-                                   _timelines(spark, tables_dir), v, cap)
+    records = ingest.ingest_timelines(_follows(spark, tables_dir), _timelines(spark, tables_dir), v, cap)
+    return _published(spark, records).select("key", "value", "topic", "partition")
 
 
 def ingest_timelines_all_viewers(spark: SparkSession, tables_dir: str, cap: int = 200) -> DataFrame:
-    return ingest.ingest_timelines_all_viewers(_follows(spark, tables_dir),
-                                               _timelines(spark, tables_dir), cap)
+    records = ingest.ingest_timelines_all_viewers(_follows(spark, tables_dir), _timelines(spark, tables_dir), cap)
+    return _published(spark, with_viewer_header(records)).select(
+        "key", "value", "topic", "partition", viewer_id_header("headers").alias("viewer_id"))
 
 
 def ingest_reconciliation(spark: SparkSession, tables_dir: str, cap: int = 200) -> DataFrame:
@@ -388,9 +400,7 @@ def who_to_follow_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     snapshot, numbered."""
     out, chk = fresh_dir(spark, "wtf-stream"), fresh_dir(spark, "wtf-stream-chk")
     _run(streams.who_to_follow_stream(_topic_stream(spark, tables_dir), out, chk))
-    snap = spark.read.parquet(out)
-    latest = snap.where(F.col("batch") == snap.select(F.max("batch")).scalar()).drop("batch")
-    return with_position(latest, recommend.ranking_order()).select(
+    return newest_snapshot(spark, out).select(
         "retweeted_tweet_user", "number_connections_who_retweeted", "max_retweet",
         "max_favourite", "position")
 

@@ -123,9 +123,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, source: int | None = None,
                  .select(F.sum(F.abs(F.coalesce("score", F.lit(0.0))
                                      - F.coalesce("old", F.lit(0.0))))).first()[0])
         if delta is None or delta < tol:
-            break
+            return ranks
         prev = ranks
-    return ranks
+    raise RuntimeError(f"PageRank still changes by {delta} after {max_iter} rounds")
 
 
 def _fingerprint(edges: DataFrame) -> tuple:

@@ -27,6 +27,12 @@ def merge_post_store(spark: SparkSession, store: str, timelines: DataFrame) -> N
     """
     fetches = tl.post_fetches(timelines)
     log_path, posts_path = f"{store}/fetch_log", f"{store}/posts"
+    stored = state_table.read_table(spark, posts_path)
+    if stored is not None:
+        # Fetches no newer than what the store holds of a post change nothing.
+        known = stored.select("post_id", F.col("last_fetched_at").alias("_known"))
+        fetches = (fetches.join(known, "post_id", "left")
+                   .where(F.col("_known").isNull() | (F.col("fetched_at") > F.col("_known"))).drop("_known"))
     state_table.upsert(spark, log_path, fetches, FETCH_KEY,
                        [F.col("retweet_count").desc_nulls_last(),
                         F.col("favorite_count").desc_nulls_last()])
@@ -66,11 +72,26 @@ def merge_timeline_snapshots(spark: SparkSession, store: str, timelines: DataFra
 
 def merge_current_follows(spark: SparkSession, store: str, follows: DataFrame,
                           changes: DataFrame) -> None:
-    """Merge the decided follow state of every (viewer, account) pair; the
-    stored row stays when it was decided by a newer event."""
-    state = follow_state(follows, changes)
-    state_table.upsert(spark, store, state, ["viewer_id", "friend_id"],
-                       [F.col("since").desc(), F.col("event_id").desc_nulls_last()])
+    """Merge the decided follow state of every (viewer, account) pair.
+
+    The newer decision of a pair wins.  Each row also carries its viewer's
+    listing time: a viewer's newest listing overrules everything decided
+    before it, so friends it lacks leave the table, in whichever order the
+    listings are merged.
+    """
+    listed = follows.groupBy("viewer_id").agg(F.max("listed_at").alias("listed_at"))
+    state = follow_state(follows, changes).join(listed, "viewer_id", "left")
+    newest_first = [F.col("since").desc(), F.col("event_id").desc_nulls_last()]
+
+    def overrule(current: DataFrame | None, updates: DataFrame) -> DataFrame:
+        rows = updates if current is None else current.unionByName(updates)
+        newest = rows.groupBy("viewer_id").agg(F.max("listed_at").alias("newest"))
+        merged = state_table.merge(current, updates, ["viewer_id", "friend_id"], newest_first)
+        return (merged.join(newest, "viewer_id")
+                .where(F.col("newest").isNull() | (F.col("since") >= F.col("newest")))
+                .withColumn("listed_at", F.col("newest")).drop("newest"))
+
+    state_table.upsert(spark, store, state, ["viewer_id", "friend_id"], newest_first, combine=overrule)
 
 
 def read_current_follows(spark: SparkSession, store: str) -> DataFrame:

@@ -3,10 +3,11 @@
 * **Kafka**: ``write.format("kafka")`` with leader-and-replica
   acknowledgement, retries and an idempotent producer; a failed send fails
   the task, and so the job.
-* **Files**: Parquet laid out by ``topic``, ``partition`` and ``harvest``,
-  with dynamic partition overwrite, so rerunning a harvest replaces its own
-  files instead of adding copies.  Each record carries its write time as
-  ``timestamp``; offsets are the broker's to assign, so files have none.
+* **Files**: Parquet laid out by ``harvest``, ``topic`` and ``partition``.
+  Harvests with different tags add to each other; rerunning a harvest replaces
+  its own files instead of adding copies.  Each record carries its write time
+  as ``timestamp`` and an ``offset`` above those of the harvests before it,
+  unique in its partition, with gaps.
 
 Before a file write, records are spread by topic partition and a hash of
 the value over ``spread`` slots, so a hot partition is written by several
@@ -17,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reshare.functions.records import DEFAULT_TOPIC
@@ -46,17 +47,30 @@ def with_viewer_header(records: DataFrame, viewer_col: str = "viewer_id") -> Dat
     return records.withColumn("headers", F.array(header))
 
 
-def write_records(records: DataFrame, sink: TopicSink, harvest: str = "default",
+def _next_offset(spark: SparkSession, sink: TopicSink, harvest: str) -> int:
+    """One above the offsets of all other harvests in the folder."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(sink.path)
+    folder = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not folder.exists(path) or not folder.listStatus(path):
+        return 0
+    written = spark.read.parquet(sink.path).where(F.col("harvest") != harvest)
+    last = written.select(F.max("offset")).first()[0]
+    return 0 if last is None else last + 1
+
+
+def write_records(records: DataFrame, sink: TopicSink, harvest: str,
                   spread: int = 8) -> None:
-    """Append ``key, value`` (and ``headers`` when present) to the topic."""
+    """Append ``key, value, partition`` (and ``headers`` when present) to the
+    topic.  ``harvest`` names this harvest; use a new name for new data."""
     cols = ["key", "value"] + (["headers"] if "headers" in records.columns else [])
     if sink.servers:
-        (records.select(*cols).write.format("kafka").options(**sink.kafka_options()).save())
+        (records.select(*cols, "partition").write.format("kafka").options(**sink.kafka_options()).save())
         return
     out = (records.withColumn("topic", F.lit(sink.topic))
            .withColumn("harvest", F.lit(harvest))
            .withColumn("timestamp", F.current_timestamp())
-           .repartition("partition", F.pmod(F.xxhash64("value"), F.lit(spread))))
-    (out.select(*cols, "timestamp", "topic", "partition", "harvest").write
+           .repartition("partition", F.pmod(F.xxhash64("value"), F.lit(spread)))
+           .withColumn("offset", F.monotonically_increasing_id() + _next_offset(records.sparkSession, sink, harvest)))
+    (out.select(*cols, "offset", "timestamp", "harvest", "topic", "partition").write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("topic", "partition", "harvest").parquet(sink.path))
+     .partitionBy("harvest", "topic", "partition").parquet(sink.path))
