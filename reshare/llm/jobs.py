@@ -6,6 +6,8 @@ of the folder and names the result's columns.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,9 @@ URL_RULES = [
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    # Local Python workers find the operators where this package lies, also
+    # when the session was started from another folder.
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[2]))
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
