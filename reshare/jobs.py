@@ -238,7 +238,7 @@ def approx_counter_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def similar_authors_minhash(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.similar_authors_minhash(_records(spark, tables_dir))
+    return approx.similar_authors(_records(spark, tables_dir))
 
 
 def author_cooccurrence(spark: SparkSession, tables_dir: str, support: int = 2) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Bounded-memory summaries: heavy hitters and MinHash signatures.
+"""Bounded-memory summaries: heavy hitters.
 
 ``heavy_hitters`` runs the Misra-Gries frequent-items summary inside each
 task (at most ``ceil(1/eps)`` counters, fed by vectorised per-batch counts)
@@ -14,7 +14,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _NULL = "\u0000null"  # stands for a null item inside the summary
@@ -53,12 +53,6 @@ def heavy_hitters(df: DataFrame, item: str, phi: float, eps: float) -> DataFrame
     return out
 
 
-def minhash_signature(member: Column, hashes: int) -> list[Column]:
-    """``hashes`` aggregate columns, the minimum of seeded 64-bit hashes of
-    the group's members."""
-    return [F.min(F.xxhash64(member, F.lit(seed))).alias(f"h{seed}") for seed in range(hashes)]
-
-
 # The summary function runs inside Python workers; ship this module's code
 # with it so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -13,12 +13,12 @@ similar-author discovery by MinHash.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reshare.functions.records import DEFAULT_TOPIC, of_topic
 from reshare.functions.posts import valid_posts
-from reshare.operators.sketches import heavy_hitters, minhash_signature
+from reshare.operators.sketches import heavy_hitters
 from reshare.plans.recommend import CANDIDATE_COLUMNS, candidate_rows, posts_of_topic
 
 THETA_LG_ENTRIES = 14
@@ -28,8 +28,10 @@ def approx_author_reach(records: DataFrame, topic: str | None = DEFAULT_TOPIC) -
     """Per author handle, an estimate of the distinct friend handles that
     reposted it."""
     rows = candidate_rows(posts_of_topic(records, topic))
+    # The sketch skips empty strings, so it takes the hash of the handle.
+    friend = F.when(F.col("friend_screen_name").isNotNull(), F.xxhash64("friend_screen_name"))
     return (rows.groupBy(F.col("author_screen_name").alias("screen_name"))
-            .agg(F.theta_sketch_agg("friend_screen_name", THETA_LG_ENTRIES).alias("_s"))
+            .agg(F.theta_sketch_agg(friend, THETA_LG_ENTRIES).alias("_s"))
             .select("screen_name", F.theta_sketch_estimate("_s").alias("friends_estimate")))
 
 
@@ -68,45 +70,44 @@ def approx_counter_quantiles(records: DataFrame, topic: str | None = DEFAULT_TOP
                     F.col("_q")[1].cast("int").alias("p90")))
 
 
-def similar_authors_minhash(records: DataFrame, topic: str | None = DEFAULT_TOPIC,
-                            min_friends: int = 3, threshold: float = 0.5,
-                            bands: int = 40, rows_per_band: int = 4) -> DataFrame:
-    """Author pairs whose sets of reposting friends have Jaccard similarity
-    at least ``threshold``.
+def similar_sets(members: DataFrame, min_size: int, threshold: float) -> DataFrame:
+    """Pairs of authors whose sets of friends have Jaccard similarity at least
+    ``threshold``, from distinct ``author_id, friend_id`` rows; every such pair
+    is found.
 
-    With 40 bands of 4 hashes, a pair at similarity 0.6 shares a bucket with
-    probability above 0.99; each candidate pair's similarity is then
-    computed exactly from the shared friends.
+    Two sets that alike must share one of the first friends of each when
+    friends are ordered from rarest to most common, so only those are joined.
+    Friends who repost nearly everybody come last and pair up nobody.
     """
+    sizes = members.groupBy("author_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
+    kept = members.join(sizes, "author_id")
+    spread = kept.groupBy("friend_id").agg(F.count("*").alias("authors"))
+    rarest = Window.partitionBy("author_id").orderBy("authors", "friend_id")
+    needed = F.ceil(F.col("size") * threshold - 1e-9)
+    first = (kept.join(spread, "friend_id").withColumn("place", F.row_number().over(rarest))
+             .where(F.col("place") <= F.col("size") - needed + 1))
+    left = first.select("friend_id", F.col("author_id").alias("author_a"), F.col("size").alias("size_a"))
+    right = first.select("friend_id", F.col("author_id").alias("author_b"), F.col("size").alias("size_b"))
+    pairs = (left.join(right, "friend_id")
+             .where("author_a < author_b")
+             .where(F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b") - 1e-9)
+             .select("author_a", "author_b", "size_a", "size_b").distinct())
+    common = (pairs.join(kept.select(F.col("author_id").alias("author_a"), "friend_id"), "author_a")
+              .join(kept.select(F.col("author_id").alias("author_b"), "friend_id"), ["author_b", "friend_id"])
+              .groupBy("author_a", "author_b", "size_a", "size_b").agg(F.count("*").alias("common")))
+    similarity = F.col("common") / (F.col("size_a") + F.col("size_b") - F.col("common"))
+    return (common.select("author_a", "author_b", similarity.alias("similarity"))
+            .where(F.col("similarity") >= threshold - 1e-9))
+
+
+def similar_authors(records: DataFrame, topic: str | None = DEFAULT_TOPIC,
+                    min_friends: int = 3, threshold: float = 0.6) -> DataFrame:
+    """Author pairs reposted by largely the same friends, with the Jaccard
+    similarity of their sets of reposting friends."""
     posts = posts_of_topic(records, topic)
     members = (posts.where(F.col("author_id").isNotNull() & F.col("friend_id").isNotNull())
                .select("author_id", "friend_id").distinct())
-    sizes = members.groupBy("author_id").agg(F.count(F.lit(1)).alias("size"))
-    kept = members.join(sizes.where(F.col("size") >= min_friends), "author_id", "left_semi")
-    hashes = bands * rows_per_band
-    sigs = kept.groupBy("author_id").agg(*minhash_signature(F.col("friend_id"), hashes))
-    buckets = sigs.select("author_id", F.inline(F.array(*[
-        F.struct(F.lit(b).alias("band"),
-                 F.xxhash64(*[F.col(f"h{b * rows_per_band + r}") for r in range(rows_per_band)])
-                 .alias("bucket"))
-        for b in range(bands)])))
-    left = buckets.select(F.col("author_id").alias("author_a"), "band", "bucket")
-    right = buckets.select(F.col("author_id").alias("author_b"), "band", "bucket")
-    pairs = (left.join(right, ["band", "bucket"]).where(F.col("author_a") < F.col("author_b"))
-             .select("author_a", "author_b").distinct())
-    shared = (pairs.join(kept.withColumnRenamed("author_id", "author_a"), "author_a")
-              .join(kept.select(F.col("author_id").alias("author_b"), "friend_id"),
-                    ["author_b", "friend_id"])
-              .groupBy("author_a", "author_b").agg(F.count(F.lit(1)).alias("common")))
-    scored = (shared.join(sizes.select(F.col("author_id").alias("author_a"),
-                                       F.col("size").alias("size_a")), "author_a")
-              .join(sizes.select(F.col("author_id").alias("author_b"),
-                                 F.col("size").alias("size_b")), "author_b")
-              .select("author_a", "author_b",
-                      (F.col("common") / (F.col("size_a") + F.col("size_b") - F.col("common")))
-                      .alias("similarity")))
-    return scored.where(F.col("similarity") >= threshold)
-
+    return similar_sets(members, min_friends, threshold)
 
 
 def author_cooccurrence(records: DataFrame, support: int = 2,

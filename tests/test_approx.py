@@ -6,6 +6,8 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 import brute
 from helpers import rows
 from reshare.plans import approx
@@ -83,7 +85,7 @@ def test_similar_authors(spark, any_dir):
             sets[p["author_id"]].add(p["friend_id"])
     sets = {a: s for a, s in sets.items() if len(s) >= 3}
     got = {(r["author_a"], r["author_b"]): r["similarity"]
-           for r in rows(approx.similar_authors_minhash(tables.topic_records(spark, any_dir)))}
+           for r in rows(approx.similar_authors(tables.topic_records(spark, any_dir)))}
     authors = sorted(sets)
     for i, a in enumerate(authors):
         for b in authors[i + 1:]:
@@ -94,6 +96,18 @@ def test_similar_authors(spark, any_dir):
                 assert j >= 0.4 and abs(got[(a, b)] - j) <= 0.1
 
 
+def test_every_similar_pair_is_found(spark):
+    """Made-up sets: pairs that share 6 of 10 friends, and one friend of all."""
+    pairs = spark.range(1500)
+    members = pairs.select(F.explode(F.expr(
+        "flatten(transform(array(0, 1), s -> transform(sequence(0, 7), f -> struct(id * 2 + s AS author_id,"
+        " CASE f WHEN 0 THEN -1L WHEN 1 THEN id * 100 + s * 2 + 90 WHEN 2 THEN id * 100 + s * 2 + 91"
+        " ELSE id * 100 + f END AS friend_id))))")).alias("m")).select("m.*")
+    got = rows(approx.similar_sets(members, 3, 0.6))
+    assert {(r["author_a"], r["author_b"]) for r in got} == {(2 * i, 2 * i + 1) for i in range(1500)}
+    assert {round(r["similarity"], 6) for r in got} == {0.6}
+
+
 def test_author_cooccurrence(spark, any_dir):
     raw = brute.load(any_dir, "topic_records")
     pairs = set()
