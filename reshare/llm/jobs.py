@@ -75,7 +75,9 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Host, path and verdict of each page's url."""
-    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    rules = spark.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(host).alias("host"), F.lit(path).alias("path"), F.lit(verdict).alias("verdict"))
+        for host, path, verdict in URL_RULES])))
     return url_rules.judge_urls(table(spark, tables_dir, "pages"), rules).withColumnRenamed("id", "page_id")
 
 
