@@ -69,7 +69,7 @@ def mod97(iban: Column) -> Column:
 
 
 def _valid(kind: str, found: Column) -> Column:
-    byte = "0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+    byte = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
     return {
         "email": lambda: F.lit(True),
         "ip": lambda: found.rlike(rf"^(?:{byte}\.){{3}}{byte}$"),

@@ -85,13 +85,15 @@ CHECKS = {
     "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 12 <= len(re.sub(r"\D", "", m)) <= 19 and luhn(re.sub(r"\D", "", m))),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(re.sub(r"\D", "", m)) <= 15),
 }
+# Without this character the plain pattern only takes long to find nothing.
+MUST_HOLD = {"email": "@", "ip": "."}
 
 
 def test_personal_data(spark):
     random.seed(4)
     bits = ["a@b.c", "x_y@d.e", "@", ".", "mail a.b+c@ex-a.co.uk,", "1.2.3.4", "300.1.1.1", "01.002.3.255.9", "😀",
-            "4111 1111 1111 1111", "4111-1111-1111-1112", "+49 (30) 123-4567", "+1", "+123 4567", " ", "\n", "é", "77",
-            "+12 345 678 901 234 567", "4111111111111111", "-", "x"]
+            "10.0.0.1", "000.0.00.256", "4111 1111 1111 1111", "4111-1111-1111-1112", "+49 (30) 123-4567", "+1",
+            "+123 4567", " ", "\n", "é", "77", "+12 345 678 901 234 567", "4111111111111111", "-", "x"]
     texts = ["".join(random.choice(bits) + random.choice(["", " ", ", "]) for _ in range(random.randrange(12)))
              for _ in range(600)]
     texts += [None, "", "7" * 100_000, "a" * 100_000 + "@", "a.b@c.d " * 2000, "1 " * 50_000]
@@ -101,6 +103,7 @@ def test_personal_data(spark):
         text = texts[number] or ""
         want = sorted((m.start(), rank, f"{kind}:{m.start()}:{m.end()}")
                       for rank, (kind, (pattern, valid)) in enumerate(CHECKS.items())
+                      if MUST_HOLD.get(kind, "") in text
                       for m in re.finditer(pattern, text if len(text) < 50_000 or "@" not in text else "")
                       if valid(m[0]))
         assert spans == ",".join(s for _, _, s in want), text[:300]
