@@ -8,7 +8,8 @@ corpus cannot be sorted in one place, so they are dealt out by content:
    with the lowest hash.  Equal strings have equal anchors at equal places.
    Neighbouring strings mostly share their anchor and form one fragment.
 2. Anchors that occur once rule their strings out.  Only fragments around
-   repeated anchors are sent, to the task that sorts for their anchor.
+   repeated anchors are sent, to the task that sorts for their anchor.  An
+   anchor that very many texts share is split by the text next to it.
 3. Each task sorts the suffixes of its fragments: multikey quicksort, eight
    bytes at a time, to a shallow depth; groups that still agree there have
    long common prefixes and are ordered with blind tries.  Of suffixes that
@@ -17,8 +18,8 @@ corpus cannot be sorted in one place, so they are dealt out by content:
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -32,15 +33,17 @@ LENGTH = 100
 ANCHOR = 24
 SHALLOW = 32
 SORT_BYTES = 8 << 20  # fragments sorted together
+CROWD = 10_000  # texts with an anchor, above which its fragments are split
 
 
 def fragments(texts: list[bytes], length: int, anchor: int) -> tuple[np.ndarray, ...]:
     """For runs of neighbouring strings with a common anchor: ``text`` index,
-    ``first`` start in the text, ``count`` of strings, and the anchor's hash."""
+    ``first`` start in the text, ``count`` of strings, the anchor's hash, and
+    its ``place`` in the text."""
     ends = np.cumsum([len(t) for t in texts])
     buf = b"".join(texts)
     if len(buf) < length:
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64))
+        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.int64))
     total, back = prefix_hashes(buf)
     grams = mix((total[anchor:] - total[:-anchor]) * back[:len(buf) - anchor + 1])
     # High hash bits over the place: the least value is the leftmost lowest hash.
@@ -56,8 +59,30 @@ def fragments(texts: list[bytes], length: int, anchor: int) -> tuple[np.ndarray,
     inside = np.flatnonzero(np.arange(len(place)) + length <= ends[text])
     first = inside[np.flatnonzero(np.diff(place[inside], prepend=-1))]
     count = np.diff(np.append(np.searchsorted(inside, first), len(inside)))
-    text = text[first]
-    return text, first - (ends[text] - np.array([len(t) for t in texts])[text]), count, grams[place[first]]
+    text, place = text[first], place[first]
+    begin = ends[text] - np.array([len(t) for t in texts])[text]
+    return text, first - begin, count, grams[place], place - begin
+
+
+def split_crowded(texts: list[bytes], found: tuple[np.ndarray, ...], crowded: np.ndarray, length: int,
+                  anchor: int) -> tuple[np.ndarray, ...]:
+    """``text, first, count, key`` of the fragments ``found``, with those that
+    are ``crowded`` split in two and keyed by more than their anchor.
+
+    Every string holds half of what is not anchor before or after its anchor,
+    and that text goes into its key.  Equal strings still get equal keys.
+    """
+    text, first, count, key, place = found
+    half = (length - anchor) // 2
+    before = np.where(crowded, np.clip(place - (length - anchor - half) - first, 0, count), 0)
+    sides = []
+    for skip, size, beside in ((0, before, -half), (before, count - before, anchor)):
+        finer = key.copy()
+        for i in np.flatnonzero(crowded & (size > 0)).tolist():
+            start = place[i] + beside
+            finer[i] ^= np.uint64(crc32(texts[text[i]][start:start + half]))
+        sides.append([column[size > 0] for column in (text, first + skip, size, finer)])
+    return tuple(map(np.concatenate, zip(*sides)))
 
 
 def _lcp(a: bytes, b: bytes, known: int) -> int:
@@ -187,7 +212,7 @@ def _anchor_rows(length: int, anchor: int):
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for start, part in chunks(_as_bytes(batch.column(1))):
-                text, _, _, key = fragments(part, length, anchor)
+                text, _, _, key, _ = fragments(part, length, anchor)
                 pairs = np.unique(np.rec.fromarrays((text, key)))
                 yield _batch(id=ids[start + pairs.f0], anchor=pairs.f1.view(np.int64))
 
@@ -214,19 +239,23 @@ def _fragment_rows(length: int, anchor: int):
         for batch in batches:
             known = np.flatnonzero(batch.column(0).is_valid().to_numpy(zero_copy_only=False))
             batch = batch.take(pa.array(known))
-            ids, shared = batch.column(0).to_numpy(), batch.column(2).to_pylist()
+            ids, shared, crowds = batch.column(0).to_numpy(), batch.column(2).to_pylist(), batch.column(3).to_pylist()
             found: list[list] = [[], [], [], []]
             cut: list[bytes] = []
             for start, part in chunks(_as_bytes(batch.column(1))):
-                text, first, count, key = fragments(part, length, anchor)
-                wanted = np.zeros(len(text), bool)
+                pieces = fragments(part, length, anchor)
+                text, key = pieces[0], pieces[3]
+                wanted, crowded = np.zeros(len(text), bool), np.zeros(len(text), bool)
                 edges = np.searchsorted(text, np.arange(len(part) + 1))
                 for i, (a, b) in enumerate(zip(edges, edges[1:])):
                     own, times = np.unique(key[a:b], return_counts=True)
                     repeated = np.concatenate((np.array(shared[start + i] or [], np.int64).view(np.uint64),
                                                own[times > 1]))
                     wanted[a:b] = np.isin(key[a:b], repeated)
-                text, first, count, key = text[wanted], first[wanted], count[wanted], key[wanted]
+                    if crowds[start + i]:
+                        crowded[a:b] = np.isin(key[a:b], np.array(crowds[start + i], np.int64).view(np.uint64))
+                text, first, count, key = split_crowded(part, tuple(c[wanted] for c in pieces), crowded[wanted],
+                                                        length, anchor)
                 cut += [part[t][f:f + c + length - 1]
                         for t, f, c in zip(text.tolist(), first.tolist(), count.tolist())]
                 for into, column in zip(found, (ids[start + text], first, count, key.view(np.int64))):
@@ -303,7 +332,7 @@ def _cut_rows(length: int):
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH,
-                   anchor: int = ANCHOR, shallow: int = SHALLOW) -> DataFrame:
+                   anchor: int = ANCHOR, shallow: int = SHALLOW, crowd: int = CROWD) -> DataFrame:
     """One row per input row: ``id, n_bytes, spans, kept``.
 
     ``spans`` are the removed byte ranges of the UTF-8 text, maximal and with
@@ -311,17 +340,19 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     the input.  Earlier means a smaller id, or the same text further to the
     left; ids are integers.  Null counts as empty.  Rows that repeat an id
     are judged as one document.  Rows without an id stay as they are and make
-    nothing else a repeat.  Other columns are ignored.
+    nothing else a repeat.  Other columns are ignored.  ``crowd`` only says
+    from how many texts on the work for one anchor is split.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     # Both uses of the anchors, and both of the texts, read the same shuffle.
     anchors = (texts.where("id is not null").mapInArrow(_anchor_rows(length, anchor), "id bigint not null, anchor bigint not null")
                .repartition("anchor"))
-    repeated = (anchors.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-                .where("low < high").select("anchor"))
+    repeated = (anchors.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n"))
+                .where("low < high").select("anchor", (F.col("n") > crowd).alias("crowded")))
     shared = (anchors.join(repeated, "anchor").groupBy("id")
-              .agg(F.collect_list("anchor").alias("anchors")))
-    cut = (texts.join(shared, "id", "left").select("id", "text", "anchors")
+              .agg(F.collect_list("anchor").alias("anchors"),
+                   F.collect_list(F.when(F.col("crowded"), F.col("anchor"))).alias("crowds")))
+    cut = (texts.join(shared, "id", "left").select("id", "text", "anchors", "crowds")
            .mapInArrow(_fragment_rows(length, anchor),
                        "anchor bigint, id bigint, first bigint, count bigint, fragment binary"))
     runs = (cut.repartition("anchor").sortWithinPartitions("anchor")

@@ -117,11 +117,13 @@ def test_repeated_passages(spark):
              None, "", "ab" * 300, "z" * 500 + passage[50:200] + "z" * 120, "b" + "ab" * 60, " ".join(words(5, 900)),
              " ".join(words(5, 900))[1000:3000] + passage, passage + passage, "start " + passage + " end"]
     raw = [(t or "").encode() for t in texts]
-    got = {r.id: r for r in remove_repeats(frame(spark, texts)).collect()}
-    for i, (text, mark) in enumerate(zip(raw, removed(raw, 100))):
-        assert got[i].n_bytes == len(text)
-        assert bytes(got[i].kept) == bytes(b for b, m in zip(text, mark) if not m), i
-        assert got[i].spans == [[m.start(), m.end()] for m in re.finditer(b"\1+", mark)]
+    # With a crowd of 1 the fragments of every shared anchor are split.
+    for crowd in (10_000, 1):
+        got = {r.id: r for r in remove_repeats(frame(spark, texts), crowd=crowd).collect()}
+        for i, (text, mark) in enumerate(zip(raw, removed(raw, 100))):
+            assert got[i].n_bytes == len(text)
+            assert bytes(got[i].kept) == bytes(b for b, m in zip(text, mark) if not m), i
+            assert got[i].spans == [[m.start(), m.end()] for m in re.finditer(b"\1+", mark)]
 
 
 def test_repeated_rows_are_one_document(spark):
