@@ -20,7 +20,7 @@ unless ``--forever`` is given.
 from __future__ import annotations
 
 import argparse
-import sys
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +41,21 @@ BATCH_JOBS = sorted(name for name, fn in vars(jobs).items()
                     if callable(fn) and not name.startswith("_")
                     and getattr(fn, "__module__", "") == "reshare.jobs" and name not in STREAM_JOBS)
 
+# Options beside --tables and --output of jobs that do not take them as
+# parameters of their function.
+OPTIONS = {
+    "who_to_follow": ["records", "servers", "topic"],
+    "parse_posts": ["records", "servers", "topic", "quarantine"],
+    "malformed_records": ["records", "servers", "topic", "quarantine"],
+    "follow_prediction": ["records", "servers", "topic", "cutoff", "model"],
+    "ingest_timelines": ["viewer", "cap", "servers", "topic", "harvest"],
+    "ingest_timelines_all_viewers": ["cap", "servers", "topic", "harvest"],
+    **{name: ["records", "servers", "topic", "checkpoint", "forever"] for name in STREAM_JOBS},
+}
+OPTIONS["stream_parse_quarantine"].append("quarantine")
+DEFAULTS = {"topic": DEFAULT_TOPIC, "cap": 200, "harvest": "default", "cutoff": learn.DEFAULT_CUTOFF}
+PARAMETERS = {"viewer": "viewer_id", "cap": "cap", "topic": "topic"}
+
 
 def _records(spark: SparkSession, args) -> DataFrame:
     if args.servers or args.records:
@@ -89,7 +104,8 @@ def run_batch(spark: SparkSession, args) -> None:
                                 tables.follow_changes(spark, args.tables), args.cutoff,
                                 args.model).write.mode("overwrite").parquet(out)
     else:
-        getattr(jobs, name)(spark, args.tables).write.mode("overwrite").parquet(out)
+        given = {PARAMETERS[option]: getattr(args, option) for option in args.given if option in PARAMETERS}
+        getattr(jobs, name)(spark, args.tables, **given).write.mode("overwrite").parquet(out)
 
 
 def run_stream(spark: SparkSession, args) -> None:
@@ -118,25 +134,43 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--tables", help="folder of harvest tables (Parquet)")
     p.add_argument("--records", help="folder of exported topic records (Parquet)")
     p.add_argument("--servers", help="Kafka bootstrap servers")
-    p.add_argument("--topic", default=DEFAULT_TOPIC)
+    p.add_argument("--topic")
     p.add_argument("--output", required=True)
     p.add_argument("--quarantine")
     p.add_argument("--checkpoint")
     p.add_argument("--model")
     p.add_argument("--viewer", type=int)
-    p.add_argument("--cap", type=int, default=200)
-    p.add_argument("--harvest", default="default", help="tag of this harvest run")
-    p.add_argument("--cutoff", default=learn.DEFAULT_CUTOFF)
-    p.add_argument("--forever", action="store_true", help="keep a stream running")
+    p.add_argument("--cap", type=int)
+    p.add_argument("--harvest", help="tag of this harvest run")
+    p.add_argument("--cutoff")
+    p.add_argument("--forever", action="store_true", default=None, help="keep a stream running")
     return p
 
 
+def parse(argv: list[str] | None = None) -> argparse.Namespace:
+    """The arguments; options that the job would ignore are an error."""
+    p = parser()
+    args = p.parse_args(argv)
+    known = OPTIONS.get(args.job) or [option for option, name in PARAMETERS.items()
+                                      if name in signature(getattr(jobs, args.job)).parameters]
+    args.given = [name for name, value in vars(args).items()
+                  if value is not None and name not in ("job", "tables", "output")]
+    if unknown := sorted(set(args.given) - set(known)):
+        p.error(f"{args.job} does not take --{', --'.join(unknown)}")
+    if args.job == "ingest_timelines" and args.viewer is None:
+        p.error("ingest_timelines needs --viewer")
+    if args.job in STREAM_JOBS and not args.checkpoint:
+        p.error("streaming jobs need --checkpoint")
+    for name, value in DEFAULTS.items():
+        if getattr(args, name) is None:
+            setattr(args, name, value)
+    return args
+
+
 def main(argv: list[str] | None = None) -> None:
-    args = parser().parse_args(argv)
+    args = parse(argv)
     spark = build_session(app_name=f"reshare-{args.job}")
     if args.job in STREAM_JOBS:
-        if not args.checkpoint:
-            sys.exit("streaming jobs need --checkpoint")
         run_stream(spark, args)
     else:
         run_batch(spark, args)

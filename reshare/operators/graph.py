@@ -10,7 +10,7 @@ executor recomputes at most one iteration.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reshare.session import shared_dir
@@ -52,11 +52,6 @@ def _materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _changed(new: DataFrame, old: DataFrame, value: str) -> DataFrame:
-    return (new.join(old.withColumnRenamed(value, "_old"), "node", "full")
-            .where(~F.col(value).eqNullSafe(F.col("_old"))))
-
-
 def pagerank(edges: DataFrame, damping: float = 0.85, source: int | None = None,
              tol: float = 1e-9, max_iter: int = 300) -> DataFrame:
     """Stationary PageRank scores ``node, score`` summing to 1.
@@ -164,23 +159,38 @@ def weak_components(edges: DataFrame) -> DataFrame:
             .select("node", F.coalesce("dst", "node").alias("component")))
 
 
-def label_propagation(edges: DataFrame, max_iter: int = 10) -> DataFrame:
-    """Community labels by synchronous label propagation over undirected
-    ``edges``: each round every node takes the label most common among its
-    neighbours (ties to the smallest label); stops early when stable."""
+def label_propagation(edges: DataFrame, free_rounds: int = 10) -> DataFrame:
+    """Community labels by label propagation over undirected ``edges``, given
+    in both directions: a node takes the label most common among its
+    neighbours, and keeps its own where that is as common.
+
+    In the first rounds all nodes change at once, which is fast but can go
+    back and forth.  After that, of neighbours that want to change only the
+    first in a random order does, so each round raises the number of edges
+    whose ends agree.  It ends when no node wants to change.
+    """
     edges = _materialise(edges.select("src", "dst"))
     labels = _materialise(graph_nodes(edges).select("node", F.col("node").alias("label")))
-    for _ in range(max_iter):
+    number = 0
+    while True:
+        own = labels.select("node", F.col("label").alias("own"))
         votes = (edges.join(labels, edges.src == labels.node)
                  .groupBy(F.col("dst").alias("node"), "label").agg(F.count(F.lit(1)).alias("votes")))
-        best = Window.partitionBy("node").orderBy(F.col("votes").desc(), F.col("label").asc())
-        chosen = (votes.withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1)
-                  .select("node", F.col("label").alias("nl")))
-        new = (labels.join(chosen, "node", "left")
-               .select("node", F.coalesce("nl", "label").alias("label")))
-        new = _materialise(new)
-        changed = _changed(new, labels, "label").limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
+        wanted = _materialise(
+            votes.join(own, "node").groupBy("node")
+            .agg(F.min(F.struct((-F.col("votes")).alias("votes"), "label")).alias("best"),
+                 F.sum(F.when(F.col("label") == F.col("own"), F.col("votes")).otherwise(0)).alias("kept"))
+            .where(-F.col("best.votes") > F.col("kept")).select("node", F.col("best.label").alias("new")))
+        if wanted.isEmpty():
+            return labels
+        if number >= free_rounds:
+            def turn(node: str) -> F.Column:
+                return F.struct(F.xxhash64(node, F.lit(number)).alias("order"), F.col(node).alias("node"))
+
+            later = (edges.join(wanted.select(F.col("node").alias("src")), "src")
+                     .join(wanted.select(F.col("node").alias("dst")), "dst")
+                     .where(turn("src") < turn("dst")).select(F.col("dst").alias("node")))
+            wanted = wanted.join(later, "node", "left_anti")
+        labels = _materialise(labels.join(wanted, "node", "left")
+                              .select("node", F.coalesce("new", "label").alias("label")))
+        number += 1

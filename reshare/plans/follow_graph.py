@@ -108,7 +108,7 @@ def follow_graph_components(follows: DataFrame) -> DataFrame:
     return comps.select(F.col("node").alias("account_id"), F.col("component").alias("component_id"))
 
 
-def follow_communities(follows: DataFrame, max_iter: int = 10) -> DataFrame:
+def follow_communities(follows: DataFrame) -> DataFrame:
     """Communities of the mutual-follow graph by label propagation; accounts
     without a mutual follow form their own community."""
     edges = follow_edges(follows)
@@ -116,7 +116,7 @@ def follow_communities(follows: DataFrame, max_iter: int = 10) -> DataFrame:
     undirected = (mutual.select(F.col("account_a").alias("src"), F.col("account_b").alias("dst"))
                   .union(mutual.select(F.col("account_b").alias("src"),
                                        F.col("account_a").alias("dst"))))
-    labels = label_propagation(undirected, max_iter=max_iter)
+    labels = label_propagation(undirected)
     nodes = graph_nodes(edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return (nodes.join(labels, "node", "left")

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import brute
 from helpers import rows
+from reshare.operators.graph import label_propagation
 from reshare.plans import follow_graph as fg
 from reshare.sources import tables
 
@@ -121,3 +122,16 @@ def test_follow_events_decide_after_listing(spark):
         "event_id BIGINT, viewer_id BIGINT, target_id BIGINT, action STRING, changed_at TIMESTAMP")
     got = {(r["viewer_id"], r["friend_id"]) for r in rows(fg.current_follows(follows, changes))}
     assert got == {(1, 10)}
+
+
+def test_communities_settle(spark):
+    # Two dense groups joined by one edge, and a pair whose labels would swap for ever.
+    groups = [(a, b) for base in (0, 10) for a in range(base, base + 6) for b in range(base, base + 6) if a != b]
+    pairs = [*groups, (5, 10), (10, 5), (20, 21), (21, 20)]
+    edges = spark.createDataFrame(pairs, "src bigint, dst bigint")
+    for free_rounds in (10, 0):
+        label = {r["node"]: r["label"] for r in rows(label_propagation(edges, free_rounds))}
+        assert label[20] == label[21]
+        for node in label:
+            votes = Counter(label[b] for a, b in pairs if a == node)
+            assert votes[label[node]] == max(votes.values())
