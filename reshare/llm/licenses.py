@@ -6,8 +6,13 @@ the gaps between them are aligned in the same way.  The share of the notice's
 words that find their place is its coverage, so a notice is recognised with
 words added, changed or left out.
 
+The words that tell one license from another, such as its name and version,
+must stand in the text unchanged and together.  Where several notices fit, the
+one with the most words found is reported.
+
 A notice may occur anywhere in a long text and more than once.  The text is
-therefore aligned around each place of the notice's rarest word.
+therefore aligned around each place of the notice's deciding words, or of its
+rarest word if it has none.
 """
 
 from __future__ import annotations
@@ -16,6 +21,8 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from math import ceil
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,10 +41,35 @@ NOTICES = {
         "and/or sell copies of the Software"),
     "all-rights-reserved": "All rights reserved",
 }
+# Phrases that a text must hold word for word to have the notice.
+DECIDING = {
+    "apache-2.0": ["apache license", "2.0"],
+    "gpl-3.0": ["gnu general public license", "version 3"],
+    "cc-by-nc-4.0": ["cc by-nc 4.0"],
+    "mit": ["mit license"],
+}
 COVERAGE = 0.8
 _WORD = re.compile(r"\w+")
 
 
+class Notice(NamedTuple):
+    """A notice's words, and its deciding phrases with their places in it."""
+    license: str
+    words: list[str]
+    phrases: list[tuple[int, list[str]]]
+
+
+def read_notice(name: str, wording: str, deciding: list[str]) -> Notice:
+    words, phrases = _WORD.findall(wording.lower()), []
+    for phrase in deciding:
+        part = _WORD.findall(phrase.lower())
+        at = next((i for i in range(len(words)) if words[i:i + len(part)] == part), None)
+        if at is None:
+            raise ValueError(f"the wording of {name} lacks its deciding phrase {phrase!r}")
+        phrases.append((at, part))
+    return Notice(name, words, phrases)
+
+
 def longest_increasing(values: list[int]) -> list[int]:
     """Indexes of a longest strictly increasing subsequence, by piles."""
     tops: list[int] = []
@@ -81,54 +113,92 @@ def align(text: list[str], notice: list[str]) -> list[tuple[int, int]]:
     return sorted(out)
 
 
-def find_notices(text: str, notices: dict[str, str], coverage: float) -> Iterator[tuple[str, float, int, int]]:
-    """``(notice, coverage, start, end)`` of every notice in the text, with
-    places in characters; finds of the same notice do not overlap."""
+def find_notices(text: str, notices: list[Notice], coverage: float) -> Iterator[tuple[str, float, int, int]]:
+    """``(license, coverage, start, end)`` of every notice in the text by
+    start, with places in characters; finds do not overlap."""
     places = {}
-    lowered = text.lower()
-    found = [(m.group(), m.start(), m.end()) for m in _WORD.finditer(lowered)]
+    found = [(m.group(), m.start(), m.end()) for m in _WORD.finditer(text.lower())]
     for i, (word, _, _) in enumerate(found):
         places.setdefault(word, []).append(i)
     words = [w for w, _, _ in found]
-    for name, wording in notices.items():
-        notice = _WORD.findall(wording.lower())
-        known = sum(w in places for w in notice)
-        if not notice or known < coverage * len(notice):
-            continue
+    finds = [(size, size / len(notice.words), start, end, notice.license)
+             for notice in notices for size, start, end in _matches(words, places, notice, coverage)]
+    used, best = bytearray(len(words)), []
+    for _, share, start, end, name in sorted(finds, key=lambda f: (-f[0], -f[1], f[2])):
+        if not any(used[start:end + 1]):
+            used[start:end + 1] = b"\1" * (end + 1 - start)
+            best.append((start, end, name, share))
+    for start, end, name, share in sorted(best):
+        yield name, share, found[start][1], found[end][2]
+
+
+def _matches(words: list[str], places: dict[str, list[int]], notice: Notice,
+             coverage: float) -> Iterator[tuple[int, int, int]]:
+    """``(words found, first, last)`` of each place of one notice."""
+    wanted = notice.words
+    # The coverage applies to the words that do not decide.
+    free = len(wanted) - sum(len(part) for _, part in notice.phrases)
+    missing = free - ceil(coverage * free)
+    if not wanted or sum(w not in places for w in wanted) > missing:
+        return
+    reach, used = len(wanted) + missing + 2, -1
+    if notice.phrases:
+        at, part = notice.phrases[0]
+        spots = [i for i in places[part[0]] if words[i:i + len(part)] == part]
+    else:
         # Enough of the rarest words that one of them must be in any match.
-        missing = len(notice) - int(-(-coverage * len(notice) // 1))
-        keys = sorted(set(notice), key=lambda w: (len(places.get(w, ())), w))[:missing + 1]
-        reach, used = len(notice) + missing + 2, -1
-        for at in sorted({i for key in keys for i in places.get(key, ())}):
-            if at <= used:
-                continue
-            first = max(used + 1, at - reach)
-            matched = align(words[first:at + reach], notice)
-            if len(matched) >= coverage * len(notice):
-                start, used = first + matched[0][0], first + matched[-1][0]
-                yield name, len(matched) / len(notice), found[start][1], found[used][2]
+        keys = sorted(set(wanted), key=lambda w: (len(places.get(w, ())), w))[:missing + 1]
+        spots = sorted({i for key in keys for i in places.get(key, ())})
+    for spot in spots:
+        if spot <= used:
+            continue
+        first = max(used + 1, spot - reach)
+        if notice.phrases:
+            end = spot + len(part)
+            matched = [(first + i, j) for i, j in align(words[first:spot], wanted[:at])]
+            matched += [(spot + k, at + k) for k in range(len(part))]
+            matched += [(end + i, at + len(part) + j)
+                        for i, j in align(words[end:spot + reach], wanted[at + len(part):])]
+        else:
+            matched = [(first + i, j) for i, j in align(words[first:spot + reach], wanted)]
+        if len(matched) >= len(wanted) - missing and _decided(matched, notice):
+            used = matched[-1][0]
+            yield len(matched), matched[0][0], used
+
+
+def _decided(matched: list[tuple[int, int]], notice: Notice) -> bool:
+    """Whether all deciding phrases were found, each in one piece."""
+    pairs = set(matched)
+    place = {j: i for i, j in matched}
+    return all(at in place and (place[at] + k, at + k) in pairs
+               for at, part in notice.phrases for k in range(len(part)))
 
 
 def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, coverage: float = COVERAGE,
-                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                  id_col: str = "doc_id", text_col: str = "text",
+                  deciding: dict[str, list[str]] | None = None) -> DataFrame:
     """One row per notice found: ``id, license, coverage, start, end``.
 
     Whole texts are searched, letter case and punctuation aside.  ``coverage``
-    is the share of the notice's words that must be found in order.  Places
-    count characters of the lower-cased text.  Null and empty texts have no
-    notices and give no row; repeated rows give their rows again.  Other
-    columns are ignored.
+    is the share of the notice's words that must be found in order, besides
+    its ``deciding`` phrases, which must all be there.  Places count
+    characters of the lower-cased text.  Null and empty texts have no notices
+    and give no row; repeated rows give their rows again.  Other columns are
+    ignored.
     """
-    wanted = NOTICES if notices is None else notices
-    # A text can only hold a notice if it has one of its longest words.
-    hints = {name: _hints(wording, coverage) for name, wording in wanted.items()}
+    if notices is None:
+        notices, deciding = NOTICES, DECIDING
+    wanted = [read_notice(name, wording, (deciding or {}).get(name, [])) for name, wording in notices.items()]
+    # What a text must hold for the notice to be looked for.
+    hints = [_hints(notice, coverage) for notice in wanted]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 lowered = (text or "").lower()
-                likely = {n: w for n, w in wanted.items() if any(hint in lowered for hint in hints[n])}
+                held = {hint for hint in every_hint if hint[0] in lowered and _together(hint, lowered)}
+                likely = [notice for notice, any_of in zip(wanted, hints) if not held.isdisjoint(any_of)]
                 if likely:
                     rows += [(key, *find) for find in find_notices(text, likely, coverage)]
             columns = list(zip(*rows)) or [[]] * 5
@@ -136,18 +206,25 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, covera
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)],
                                              ["id", "license", "coverage", "start", "end"])
 
+    every_hint = {hint for any_of in hints for hint in any_of}
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return texts.mapInArrow(scan, f"id {texts.schema['id'].dataType.simpleString()}, license string,"
                                   " coverage double, start bigint, end bigint")
 
 
-def _hints(wording: str, coverage: float) -> list[str]:
-    """The fewest long words of which every sufficient match has one."""
-    words = _WORD.findall(wording.lower())
-    counts = Counter(words)
-    hints, spare = [], len(words) - coverage * len(words)
+def _together(hint: tuple[str, ...], lowered: str) -> bool:
+    return len(hint) == 1 or re.search(r"\W+".join(hint), lowered) is not None
+
+
+def _hints(notice: Notice, coverage: float) -> list[tuple[str, ...]]:
+    """Neighbouring words of which every sufficient match has some: the start
+    of the first deciding phrase, or else the fewest long words."""
+    if notice.phrases:
+        return [tuple(notice.phrases[0][1][:2])]
+    counts = Counter(notice.words)
+    hints, spare = [], len(notice.words) - coverage * len(notice.words)
     for word in sorted(counts, key=lambda w: (-len(w), w)):
-        hints.append(word)
+        hints.append((word,))
         spare -= counts[word]
         if spare < 0:
             break

@@ -151,6 +151,17 @@ def test_license_notices(spark):
     assert scan_licenses(docs.limit(0)).count() == 0
 
 
+def test_other_licenses_keep_their_names(spark):
+    texts = ["Released under the BSD License", "Licensed under CC BY 4.0", "Licensed under CC BY-NC-SA 4.0",
+             "This work is licensed under the GNU General Public License, version 2",
+             "This work is licensed under the GNU Lesser General Public License, version 3",
+             "Released under the MIT License", "This work was licensed under the GNU General Public License, version 3"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.id: r.license for r in scan_licenses(docs).collect()}
+    assert not {"mit", "cc-by-nc-4.0", "gpl-3.0"} & {got.get(i) for i in range(5)}
+    assert got[5] == "mit" and got[6] == "gpl-3.0"
+
+
 def test_alignment_is_increasing():
     random.seed(2)
     for _ in range(200):
