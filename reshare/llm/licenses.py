@@ -28,26 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The usual wording of common notices.
-NOTICES = {
-    "apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "gpl-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "cc-by-nc-4.0": "Licensed under CC BY-NC 4.0",
-    "mit": "Released under the MIT License",
-    "mit-grant": (
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
-        "and associated documentation files, to deal in the Software without restriction, including "
-        "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
-        "and/or sell copies of the Software"),
-    "all-rights-reserved": "All rights reserved",
-}
-# Phrases that a text must hold word for word to have the notice.
-DECIDING = {
-    "apache-2.0": ["apache license", "2.0"],
-    "gpl-3.0": ["gnu general public license", "version 3"],
-    "cc-by-nc-4.0": ["cc by-nc 4.0"],
-    "mit": ["mit license"],
-}
+from reshare.llm.license_table import DECIDING, NOTICES
+
 COVERAGE = 0.8
 _WORD = re.compile(r"\w+")
 
@@ -67,7 +49,7 @@ def read_notice(name: str, wording: str, deciding: list[str]) -> Notice:
         if at is None:
             raise ValueError(f"the wording of {name} lacks its deciding phrase {phrase!r}")
         phrases.append((at, part))
-    return Notice(name, words, phrases)
+    return Notice(name.partition("/")[0], words, phrases)
 
 
 def longest_increasing(values: list[int]) -> list[int]:
@@ -139,6 +121,8 @@ def _matches(words: list[str], places: dict[str, list[int]], notice: Notice,
     # The coverage applies to the words that do not decide.
     free = len(wanted) - sum(len(part) for _, part in notice.phrases)
     missing = free - ceil(coverage * free)
+    if not all(word in places for _, part in notice.phrases for word in part):
+        return
     if not wanted or sum(w not in places for w in wanted) > missing:
         return
     reach, used = len(wanted) + missing + 2, -1
@@ -185,6 +169,10 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, covera
     characters of the lower-cased text.  Null and empty texts have no notices
     and give no row; repeated rows give their rows again.  Other columns are
     ignored.
+
+    ``notices`` maps names to wordings, by default those of
+    :mod:`reshare.llm.license_table`.  What follows a slash in a name only
+    tells the wordings of one license apart.
     """
     if notices is None:
         notices, deciding = NOTICES, DECIDING

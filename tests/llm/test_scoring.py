@@ -5,6 +5,7 @@ All texts and labels are made up for the tests."""
 import os
 import random
 import re
+from importlib.resources import files
 from math import exp, fsum, lgamma, log
 
 import pytest
@@ -162,6 +163,21 @@ def test_other_licenses_keep_their_names(spark):
     assert got[5] == "mit" and got[6] == "gpl-3.0"
 
 
+def test_common_licenses_are_known(spark):
+    texts = {
+        "bsd": "Released under the BSD License", "cc-by-4.0": "Licensed under CC BY 4.0",
+        "isc": "available under the terms of the ISC License",
+        "mpl-2.0": "Licensed under the Mozilla Public License 2.0",
+        "lgpl-2.1": "Licensed under the GNU Lesser General Public License, version 2.1",
+        "gpl-3.0": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                   "General Public License as published by the Free Software Foundation, either version 3 of the "
+                   "License, or (at your option) any later version.",
+        "gpl-2.0": (files("reshare.llm") / "license_texts/gpl-2.0.txt").read_text(),
+        "apache-2.0": (files("reshare.llm") / "license_texts/apache-2.0.txt").read_text()}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    assert sorted((r.id, r.license) for r in scan_licenses(docs).collect()) == sorted((k, k) for k in texts)
+
+
 def test_alignment_is_increasing():
     random.seed(2)
     for _ in range(200):
