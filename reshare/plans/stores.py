@@ -1,8 +1,8 @@
 """Persistent keyed tables that jobs merge into: the post store, the latest
 timeline snapshot per (viewer, friend) and the current follow state.
 
-Each merge is idempotent: applying the same input again, or input older
-than what the table holds, leaves it unchanged.
+Each merge is idempotent: applying the same input again leaves the table
+unchanged, and inputs may come in any order.
 """
 
 from __future__ import annotations
@@ -23,16 +23,11 @@ def merge_post_store(spark: SparkSession, store: str, timelines: DataFrame) -> N
 
     The store keeps a log of distinct (post, fetch) rows, so fetch counts
     stay exact when input repeats, and a post table keyed by post id whose
-    rows are rebuilt from the log only for the posts the input touches.
+    rows are rebuilt from the log only for the posts the input touches.  A new
+    fetch counts even if it is older than the last one.
     """
     fetches = tl.post_fetches(timelines)
     log_path, posts_path = f"{store}/fetch_log", f"{store}/posts"
-    stored = state_table.read_table(spark, posts_path)
-    if stored is not None:
-        # Fetches no newer than what the store holds of a post change nothing.
-        known = stored.select("post_id", F.col("last_fetched_at").alias("_known"))
-        fetches = (fetches.join(known, "post_id", "left")
-                   .where(F.col("_known").isNull() | (F.col("fetched_at") > F.col("_known"))).drop("_known"))
     state_table.upsert(spark, log_path, fetches, FETCH_KEY,
                        [F.col("retweet_count").desc_nulls_last(),
                         F.col("favorite_count").desc_nulls_last()])

@@ -165,6 +165,23 @@ def test_post_store(spark, any_dir):
     assert got == want
 
 
+def test_post_store_merges_in_any_order(spark):
+    # Made-up fetches of one post: user, viewer, day, reposts.
+    def fetches(*given):
+        return spark.createDataFrame(
+            [(user, viewer, dt.datetime(2026, 11, day), [json.dumps({"id": 7, "retweet_count": n})])
+             for user, viewer, day, n in given],
+            "user_id BIGINT, viewer_id BIGINT, fetched_at TIMESTAMP, posts ARRAY<STRING>")
+    old = fetches((5, 1, 1, 9), (5, 1, 3, 2))
+    new = fetches((5, 2, 3, 4), (5, 1, 2, 8))
+    for batches in ([old, new, old], [new, old, new]):
+        store = fresh_dir(spark, "test-post-store")
+        for batch in batches:
+            stores.merge_post_store(spark, store, batch)
+        assert [tuple(r) for r in stores.read_post_store(spark, store).collect()] == [
+            (7, 5, dt.datetime(2026, 11, 3), 4, 4, None, False)]
+
+
 def test_fetch_health(spark, any_dir):
     raw = brute.load(any_dir, "timelines")
     got = {r["day"]: (r["fetches"], r["failed"], r["empty"], r["over_cap"], r["posts"])
