@@ -117,3 +117,14 @@ def test_context_and_checksums(spark):
     got = dict(find_personal_data(docs).select("id", span_list(F.col("spans"))).collect())
     assert "iban:5:32" in got[0] and "iban" not in got[1]
     assert got[2] == "local_phone:5:17" and got[3] == ""
+
+
+def test_iban_ends_before_the_next_word(spark):
+    # Published example numbers, not real accounts.
+    ibans = ["AT61 1904 3002 3457 3201", "ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "NO93 8601 1117 947",
+             "DE89 3704 0044 0532 0130 00", "SE45 5000 0000 0583 9825 7466", "AT611904300234573201"]
+    docs = spark.createDataFrame([(i, f"Pay to {iban} BIC BKAUATWW") for i, iban in enumerate(ibans)],
+                                 "doc_id bigint, text string")
+    got = dict(find_personal_data(docs).select(
+        "id", F.filter("spans", lambda s: s["kind"] == "iban")["found"]).collect())
+    assert got == {i: [iban] for i, iban in enumerate(ibans)}
