@@ -134,22 +134,33 @@ def _matches(words: list[str], places: dict[str, list[int]], notice: Notice,
         keys = sorted(set(wanted), key=lambda w: (len(places.get(w, ())), w))[:missing + 1]
         spots = sorted({i for key in keys for i in places.get(key, ())})
     for spot in spots:
-        if spot <= used:
-            continue
-        first = max(used + 1, spot - reach)
-        if notice.phrases:
-            end = spot + len(part)
-            matched = [(first + i, j) for i, j in align(words[first:spot], wanted[:at])]
-            matched += [(spot + k, at + k) for k in range(len(part))]
-            matched += [(end + i, at + len(part) + j)
-                        for i, j in align(words[end:spot + reach], wanted[at + len(part):])]
-        else:
-            matched = [(first + i, j) for i, j in align(words[first:spot + reach], wanted)]
-        if len(matched) >= len(wanted) - missing and _decided(matched, notice):
+        # The find may be an earlier copy, with another one behind it.
+        while spot > used:
+            first, last = max(used + 1, spot - reach), spot + reach
+            if notice.phrases:
+                tries = [_around(words, first, spot, last, wanted, at, len(part))]
+            else:
+                # Copies in a row leave no word unique, unless one is held fast.
+                tries = [_around(words, first, spot, last, wanted, j, 1)
+                         for j, word in enumerate(wanted) if word == words[spot]]
+                tries.append([(first + i, j) for i, j in align(words[first:last], wanted)])
+            matched = max(tries, key=lambda m: (len(m), m[0][0] - m[-1][0] if m else 0))
+            if len(matched) < len(wanted) - missing or not _decided(matched, notice):
+                break
             used = matched[-1][0]
             yield len(matched), matched[0][0], used
 
 
+def _around(words: list[str], first: int, spot: int, last: int, wanted: list[str], at: int,
+            size: int) -> list[tuple[int, int]]:
+    """Alignment of ``words[first:last]`` where the ``size`` words from
+    ``spot`` on are those from ``at`` on in the notice."""
+    end, rest = spot + size, at + size
+    return [*((first + i, j) for i, j in align(words[first:spot], wanted[:at])),
+            *((spot + k, at + k) for k in range(size)),
+            *((end + i, rest + j) for i, j in align(words[end:last], wanted[rest:]))]
+
+
 def _decided(matched: list[tuple[int, int]], notice: Notice) -> bool:
     """Whether all deciding phrases were found, each in one piece."""
     pairs = set(matched)

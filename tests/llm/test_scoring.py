@@ -178,6 +178,16 @@ def test_common_licenses_are_known(spark):
     assert sorted((r.id, r.license) for r in scan_licenses(docs).collect()) == sorted((k, k) for k in texts)
 
 
+def test_notices_in_a_row_are_all_found(spark):
+    grant = NOTICES["mit-grant"]
+    texts = ["by us. All rights reserved. All rights reserved. And more", "x All rights reserved. All rights reserved.",
+             f"so: {grant}. {grant}. {grant}. end"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = sorted((r.id, r.start) for r in scan_licenses(docs).collect())
+    size = len(grant) + 2
+    assert got == [(0, 7), (0, 28), (1, 2), (1, 23), (2, 4), (2, 4 + size), (2, 4 + 2 * size)]
+
+
 def test_alignment_is_increasing():
     random.seed(2)
     for _ in range(200):
