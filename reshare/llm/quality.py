@@ -1,11 +1,13 @@
 """Quality rules whose thresholds limit how much good text they reject.
 
-A document's statistics are ratios where more is worse.  For each stratum
-(language) and ratio, cutoffs are tested on documents labelled good: a cutoff
-passes when the exact binomial tail shows that it rejects less than the
-allowed share of good text, at an error level divided by the number of tests.
-The strictest cutoff that passes becomes the rule; without one the rule
-rejects nothing.
+A document's statistics are ratios where more is worse.  Each stratum
+(language) has one sequence of levels, from loose to strict, with a cutoff for
+every ratio.  They are tested in this order on documents labelled good: a level
+passes when the exact binomial tail shows that all its cutoffs together reject
+less than the allowed share of good text.  The last level before the first
+failure gives the rules.  Because the order is fixed, the number of levels costs
+no certainty; the error is only divided among the strata.  The cutoffs are
+quantiles of other documents than those they are tested on.
 """
 
 from __future__ import annotations
@@ -23,7 +25,8 @@ WINDOW = 5
 RATIOS = ["symbols", "capitals", "marks", "repeats", "dup_lines"]
 FALSE_REJECTIONS = 0.02
 ERROR = 0.05
-GRID = [0.5, 0.6, 0.7, 0.8, 0.85, 0.9, 0.925, 0.95, 0.96, 0.97, 0.98, 0.985, 0.99, 0.995, 0.999, 1.0]
+# Quantiles that give the cutoffs of each level.
+LEVELS = [1 - i / 400 for i in range(201)]
 
 
 def _left(pattern: str) -> Column:
@@ -90,30 +93,40 @@ def binomial_tail(n: Column, k: Column, share: float) -> Column:
     return F.when(k > n * share, F.lit(1.0)).otherwise(total)
 
 
-def safe_cutoffs(good: DataFrame, share: float = FALSE_REJECTIONS, error: float = ERROR) -> DataFrame:
+def _levels_passed(name: str) -> Column:
+    return F.size(F.filter(f"{name}_grid", lambda cutoff: F.col(name) <= cutoff))
+
+
+def safe_cutoffs(good: DataFrame, share: float = FALSE_REJECTIONS, error: float = ERROR,
+                 others: DataFrame | None = None) -> DataFrame:
     """``stratum, rule, cutoff`` from the ratios of good documents.
 
     ``share`` is the false rejection allowed to all rules of a stratum
-    together, ``error`` the chance that any of the chosen cutoffs exceeds it.
+    together, ``error`` the chance that any stratum exceeds it.  ``others``
+    are documents apart from ``good`` whose quantiles are the cutoffs to test;
+    without them every second good document serves for that.
     """
-    values = good.select("stratum", F.inline(F.array(*[
-        F.struct(F.lit(name).alias("rule"), F.col(name).alias("value")) for name in RATIOS])))
-    grids = values.groupBy("stratum", "rule").agg(
-        F.percentile_approx("value", F.lit(GRID), F.lit(10000)).alias("grid"), F.count("*").alias("n"))
-    named = grids.select(F.col("stratum").alias("s"), F.col("rule").alias("r"), "grid", "n")
-    above = (values.join(named, F.col("stratum").eqNullSafe(F.col("s")) & (F.col("rule") == F.col("r")))
-             .withColumn("passed", F.size(F.filter("grid", lambda c: F.col("value") > c)))
-             .groupBy("stratum", "rule", "grid", "n", "passed").agg(F.count("*").alias("docs")))
-    # A document above the j-th cutoff is above all lower ones too.
-    per_cutoff = above.groupBy("stratum", "rule", "grid", "n").agg(
-        F.collect_list(F.struct("passed", "docs")).alias("counts"))
-    tested = per_cutoff.select("stratum", "rule", "n", "counts", F.posexplode("grid").alias("j", "cutoff"))
-    rejected = F.aggregate(F.filter("counts", lambda c: c["passed"] > F.col("j")), F.lit(0).cast("long"),
+    if others is None:
+        dealt = good.withColumn("turn", F.monotonically_increasing_id() % 2)
+        good, others = dealt.where("turn = 0"), dealt.where("turn = 1")
+    grids = others.groupBy(F.col("stratum").alias("s")).agg(*[
+        F.percentile_approx(name, F.lit(LEVELS), F.lit(10000)).alias(f"{name}_grid") for name in RATIOS])
+    # Cutoffs fall from level to level, so a document passes the first few.
+    passed = F.least(*[_levels_passed(name) for name in RATIOS])
+    counts = (good.join(grids, F.col("stratum").eqNullSafe(F.col("s"))).groupBy("stratum", passed.alias("passed"))
+              .agg(F.count("*").alias("docs")).groupBy("stratum")
+              .agg(F.sum("docs").alias("n"), F.collect_list(F.struct("passed", "docs")).alias("counts")))
+    tested = counts.select("stratum", "n", "counts", F.explode(F.lit(list(range(len(LEVELS))))).alias("level"))
+    rejected = F.aggregate(F.filter("counts", lambda c: c["passed"] <= F.col("level")), F.lit(0).cast("long"),
                            lambda total, c: total + c["docs"])
-    tests = grids.count() * len(GRID)
-    tail = binomial_tail(F.col("n"), F.col("rejected"), share / len(RATIOS))
-    return (tested.withColumn("rejected", rejected).where(tail <= error / max(tests, 1))
-            .groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff")))
+    strata = good.select("stratum").distinct().count()
+    # More rejections never pass where fewer failed: the last pass ends the sequence.
+    reached = (tested.withColumn("rejected", rejected)
+               .where(binomial_tail(F.col("n"), F.col("rejected"), share) <= error / max(strata, 1))
+               .groupBy("stratum").agg(F.max("level").alias("level")))
+    return reached.join(grids, F.col("stratum").eqNullSafe(F.col("s"))).select("stratum", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("rule"), F.get(f"{name}_grid", F.col("level")).alias("cutoff"))
+        for name in RATIOS])))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -125,7 +138,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     a fifth of its words repeat.  Others are kept unless a ratio lies above
     the cutoff of its stratum.  ``labels`` marks good documents with 1.  Null
     and empty texts have no words and fail.  A null stratum is one of its own;
-    strata with few labels reject nothing.  Other columns are ignored.
+    strata with few good labels (under about 220 with four strata) reject
+    nothing.  Other columns are ignored.
     """
     shared_dir(docs.sparkSession)
     rated = text_statistics(docs, id_col, text_col, stratum_col).withColumns({
@@ -135,7 +149,9 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
         "base_failed": (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")),
     }).checkpoint()
     good_ids = labels.where(F.col(label_col).cast("int") == 1).select(F.col(id_col).alias("id")).distinct()
-    cutoffs = safe_cutoffs(rated.where(~F.col("base_failed")).join(good_ids, "id", "left_semi"), share, error)
+    usable = rated.where(~F.col("base_failed"))
+    cutoffs = safe_cutoffs(usable.join(good_ids, "id", "left_semi"), share, error,
+                           usable.join(good_ids, "id", "left_anti"))
     rules = cutoffs.groupBy(F.col("stratum").alias("s")).agg(
         F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
     over = reduce(lambda a, b: a | b, [F.coalesce(F.col(name) > F.col("cutoffs")[name], F.lit(False))

@@ -136,6 +136,17 @@ def test_cutoffs_limit_false_rejections(spark):
     assert len(cutoffs) == 5 and all(0.98 < c < 1 for c in cutoffs.values())
 
 
+def test_cutoffs_for_small_strata(spark):
+    names = ["symbols", "capitals", "marks", "repeats", "dup_lines"]
+    docs = spark.range(900).select(
+        F.when(F.col("id") % 3 == 0, "a").when(F.col("id") % 3 == 1, "b").otherwise("c").alias("stratum"),
+        F.lit(0.1).alias("usual"), F.when(F.col("id") < 90, 0.9).otherwise(0.1).alias("odd"))
+    good = docs.select("stratum", *[F.col("usual").alias(n) for n in names])
+    others = docs.select("stratum", *[F.col("odd").alias(n) for n in names])
+    cutoffs = safe_cutoffs(good, others=others).collect()
+    assert len(cutoffs) == 15 and all(r.cutoff == 0.1 for r in cutoffs)
+
+
 def test_license_notices(spark):
     apache = NOTICES["apache-2.0"]
     texts = [f"x. {apache}. y", "licensed UNDER the apache license -- version 2.0", None, "",
