@@ -101,7 +101,7 @@ def similar_sets(members: DataFrame, min_size: int, threshold: float) -> DataFra
 
 
 def similar_authors(records: DataFrame, topic: str | None = DEFAULT_TOPIC,
-                    min_friends: int = 3, threshold: float = 0.6) -> DataFrame:
+                    min_friends: int = 3, threshold: float = 0.5) -> DataFrame:
     """Author pairs reposted by largely the same friends, with the Jaccard
     similarity of their sets of reposting friends."""
     posts = posts_of_topic(records, topic)

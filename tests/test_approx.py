@@ -90,7 +90,7 @@ def test_similar_authors(spark, any_dir):
     for i, a in enumerate(authors):
         for b in authors[i + 1:]:
             j = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
-            if j >= 0.6:
+            if j >= 0.5:
                 assert (a, b) in got
             if (a, b) in got:
                 assert j >= 0.4 and abs(got[(a, b)] - j) <= 0.1
