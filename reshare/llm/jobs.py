@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reshare.llm import (
-    bpe, exact_dedup, licenses, mixing, near_dedup, pii, quality, suffix_dedup,
-    toxicity, url_rules)
+    bpe, exact_dedup, licenses, mixing, near_dedup, pii, quality, sentence_pieces,
+    suffix_dedup, toxicity, url_rules)
 
 MIX_WEIGHTS = [5.0, 2.0, 1.0]
 MIX_EPOCHS = 1.5
@@ -60,6 +60,16 @@ def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
             .withColumnRenamed("id", "doc_id"))
 
 
+def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Piece count of each document, and digests of its ids and decoded text."""
+    model = sentence_pieces.read_model()
+    encoded = sentence_pieces.encode_texts(table(spark, tables_dir, "documents"), model)
+    return sentence_pieces.decode_texts(encoded, model).select(
+        F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's group of equal texts and whether it stays."""
     return (exact_dedup.exact_copies(table(spark, tables_dir, "documents"))
