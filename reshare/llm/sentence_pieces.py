@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import heapq
 import os
-import struct
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import islice
@@ -27,9 +27,12 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 
 MODEL_FILE = "piece_bpe_32k.model"
 MARK = "▁"
-CHUNK = regex.compile(f"{MARK}*+[^{MARK}]++|{MARK}++")
+WORDS = regex.compile(f"{MARK}*+[^{MARK}]++|{MARK}++")
+# Finer chunks, for vocabularies without a piece of both letters and others.
+LETTERS_APART = regex.compile(rf"{MARK}*+(?:[\p{{L}}\p{{M}}]++|[^{MARK}\p{{L}}\p{{M}}]++)|{MARK}++")
+_MIXED = regex.compile(rf"[\p{{L}}\p{{M}}][^\p{{L}}\p{{M}}]|[^{MARK}\p{{L}}\p{{M}}][\p{{L}}\p{{M}}]")
 LONG_CHUNK = 48  # symbols from which pairs are kept in a heap
-REMEMBERED = 400_000  # chunks in a task's table
+REMEMBERED = 500_000  # chunks in a task's table
 _AT_ONCE = 200_000  # chunks of one text that are held at a time
 _BATCH_CHARS = 2_000_000
 _NONE = float("inf")
@@ -78,6 +81,7 @@ class PieceTable:
             elif piece.type != kind.CONTROL:
                 raise ValueError(f"piece {number} has a type that is not supported")
             self.surface.append(shown)
+        self.chunk = WORDS if any(map(_MIXED.search, self.ids)) else LETTERS_APART
         self.known: dict[str, bytes] = {}
 
     def _merge_short(self, parts: list[str]) -> list[str]:
@@ -122,15 +126,15 @@ class PieceTable:
         return [p for p in parts if p]
 
     def _segment(self, chunk: str) -> bytes:
-        """Ids of one chunk as little-endian 32-bit integers."""
+        """Ids of one chunk as 32-bit integers."""
         parts = (self._merge_short if len(chunk) < LONG_CHUNK else self._merge_long)(list(chunk))
-        ids: list[int] = []
-        for part in parts:
-            if part in self.ids:
-                ids.append(self.ids[part])
-            else:
-                ids += [self.bytes[b] for b in part.encode("utf-8", "replace")]
-        return struct.pack(f"<{len(ids)}i", *ids)
+        try:
+            ids = [self.ids[part] for part in parts]
+        except KeyError:  # characters without a piece become bytes
+            ids = []
+            for part in parts:
+                ids += [self.ids[part]] if part in self.ids else [self.bytes[b] for b in part.encode("utf-8", "replace")]
+        return array("i", ids).tobytes()
 
     def _look_up(self, chunks: Iterable[str]) -> None:
         """Segment the chunks that the table doesn't have yet."""
@@ -141,10 +145,10 @@ class PieceTable:
                 self.known[chunk] = self._segment(chunk)
 
     def encode(self, text: str) -> bytes:
-        """Ids of a whole text as little-endian 32-bit integers."""
+        """Ids of a whole text as 32-bit integers."""
         if not text:
             return b""
-        found = CHUNK.finditer(MARK + text.replace(" ", MARK))
+        found = self.chunk.finditer(MARK + text.replace(" ", MARK))
         out = []
         while chunks := [m.group() for m in islice(found, _AT_ONCE)]:
             self._look_up(chunks)
@@ -155,7 +159,7 @@ class PieceTable:
         """Ids of several texts, which share one look at the table."""
         if sum(map(len, texts)) > _BATCH_CHARS:
             return [self.encode(text) for text in texts]
-        chunks = [CHUNK.findall(MARK + text.replace(" ", MARK)) if text else [] for text in texts]
+        chunks = [self.chunk.findall(MARK + text.replace(" ", MARK)) if text else [] for text in texts]
         self._look_up(set().union(*chunks))
         return [b"".join(map(self.known.__getitem__, found)) for found in chunks]
 
@@ -197,7 +201,7 @@ def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
             for first, texts in _shares(batch.column(1).to_pylist()):
                 ids = table.encode_all(texts)
                 ends = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype(np.int32)
-                values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
+                values = pa.array(np.frombuffer(b"".join(ids), np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(texts)), pa.ListArray.from_arrays(pa.array(ends), values)],
                     ["id", "ids"])
@@ -213,12 +217,10 @@ def decode_texts(encoded: DataFrame, model: bytes) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
     def decode(ids: pa.Array) -> pa.Array:
-        table = piece_table(shared.value)
-        return pa.array([None if i is None else table.decode(i.as_py()) for i in _each(ids)], pa.string())
+        table, values = piece_table(shared.value), ids.values.to_numpy(zero_copy_only=False)
+        ends = ids.offsets.to_numpy()
+        return pa.array([table.decode(values[a:b].tolist()) if known else None
+                         for a, b, known in zip(ends, ends[1:], ids.is_valid().to_pylist())], pa.string())
 
     return encoded.withColumn("decoded", F.arrow_udf(decode, "string")("ids"))
 
-
-def _each(lists: pa.Array) -> Iterator[pa.Scalar | None]:
-    for item in lists:
-        yield item if item.is_valid else None
