@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reshare.llm.columns import all_columns, column
 from reshare.session import shared_dir
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -110,8 +111,8 @@ def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     each task sends at most one row per text through the shuffle.
     """
     digests = _digest_table(docs, id_col, text_col)
-    packed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"),
-                         docs[id_col].alias("id"), text_digest(docs[text_col]).alias("digest"))
+    packed = docs.select(F.struct(*all_columns(docs)).alias("doc"),
+                         column(docs, id_col).alias("id"), text_digest(column(docs, text_col)).alias("digest"))
     tested = RepeatFilter(digests, digests.count(), max_filter_bytes).test(packed)
     order = Window.partitionBy("digest").orderBy(F.col("id").asc_nulls_last())
     firsts = (tested.where("repeated").withColumn("place", F.row_number().over(order))

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reshare.llm.columns import all_columns, column
 from reshare.operators.ranking import with_position
 from reshare.session import shared_dir
 
@@ -120,16 +121,19 @@ def mix_sources(docs: DataFrame, weights: list[float], epochs: float, max_epochs
 
 
 def mixed_documents(docs: DataFrame, weights: list[float], epochs: float, id_col: str = "doc_id",
-                    **options) -> DataFrame:
+                    text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
     """The mix itself: rows of ``docs``, whole, each as often as
     :func:`mix_sources` takes it.  All columns stay, whatever their names.
-    Texts without words and rows without an id are not part of a mix; of rows
-    that repeat an id, each counts by its own share."""
-    taken = mix_sources(docs, weights, epochs, id_col=id_col, cut_last=False, **options)
-    copies = (taken.where("taken > 0")
-              .select("id", "size", (F.col("taken") / F.col("size")).cast("int").alias("copies"))
-              .groupBy("id", "size").agg(F.max("copies").alias("copies"))
-              .groupBy("id").agg(F.max("copies").alias("copies")))
-    packed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), docs[id_col].alias("id"))
-    return (packed.join(copies, "id")
+    Texts without words are not part of a mix.  Rows are told apart by id,
+    source and text, so rows that share or lack an id each count by their own
+    share; rows equal in all three are taken equally often."""
+    source = column(docs, source_col)
+    row = F.struct(column(docs, id_col).alias("id"), source.alias("source"),
+                   F.sha2(F.coalesce(column(docs, text_col), F.lit("")), 256).alias("digest"))
+    taken = mix_sources(docs.select(row.alias("row"), column(docs, text_col).alias("text"), source.alias("source")),
+                        weights, epochs, id_col="row", cut_last=False, **options)
+    copies = (taken.where("taken > 0").groupBy(F.col("id").alias("row"))
+              .agg(F.max((F.col("taken") / F.col("size")).cast("int")).alias("copies")))
+    packed = docs.select(F.struct(*all_columns(docs)).alias("doc"), row.alias("row"))
+    return (packed.join(copies, "row")
             .select("doc", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).select("doc.*"))

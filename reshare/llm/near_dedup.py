@@ -21,14 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reshare.llm.shingles import chunks, mix, shingles
+from reshare.llm.columns import column
+from reshare.llm.shingles import CHUNK_BYTES, long_text_parts, mix, shares, shingles
 from reshare.operators.graph import weak_components
 from reshare.session import shared_dir
 
 WORDS = 5
 THRESHOLD = 0.8
 RECALL = 0.999
-BLOCK = 512  # classes verified against each other in one task
+BLOCK = 256  # classes verified against each other in one task
 _COLUMNS = 4096  # shingles compared in one matrix product
 
 
@@ -50,13 +51,15 @@ def _set_key(values: np.ndarray) -> bytes:
     return values.sum(dtype=np.uint64).tobytes() + other.sum(dtype=np.uint64).tobytes()
 
 
-def _shingle_sets(texts: list[str | None], words: int) -> Iterator[np.ndarray]:
-    for _, part in chunks([(t or "").encode("utf-8", "surrogatepass") for t in texts]):
+def _shingle_sets(texts: pa.Array, words: int) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """The shingle set of each text, for a bounded part of ``texts`` at a time."""
+    for first, part in shares(texts):
+        if len(part) == 1 and len(part[0]) > CHUNK_BYTES:
+            found = [np.unique(shingles([piece], words)[0]) for piece in long_text_parts(part[0], words)]
+            yield first, [np.unique(np.concatenate(found))]
+            continue
         hashes, ends = shingles(part, words)
-        start = 0
-        for end in ends.tolist():
-            yield np.unique(hashes[start:end])
-            start = end
+        yield first, [np.unique(own) for own in np.split(hashes, ends[:-1])]
 
 
 def _sketch(words: int, bands: int, rows: int):
@@ -67,20 +70,21 @@ def _sketch(words: int, bands: int, rows: int):
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, signs = [], []
-            for values in _shingle_sets(batch.column(1).to_pylist(), words):
-                if not len(values):
-                    keys.append(None)
-                    signs.append(None)
-                    continue
-                short = (values >> np.uint64(32)).astype(np.uint32)
-                lows = np.array([(short * a + b).min() for a, b in zip(factors, shifts)], np.uint64)
-                keys.append(_set_key(values))
-                signs.append(mix((mix(lows).reshape(bands, rows) * weights)
-                                 .sum(axis=1, dtype=np.uint64)).view(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(keys, pa.binary()), pa.array(signs, pa.list_(pa.int64()))],
-                ["id", "key", "bands"])
+            for first, sets in _shingle_sets(batch.column(1), words):
+                keys, signs = [], []
+                for values in sets:
+                    if not len(values):
+                        keys.append(None)
+                        signs.append(None)
+                        continue
+                    short = (values >> np.uint64(32)).astype(np.uint32)
+                    lows = np.array([(short * a + b).min() for a, b in zip(factors, shifts)], np.uint64)
+                    keys.append(_set_key(values))
+                    signs.append(mix((mix(lows).reshape(bands, rows) * weights)
+                                     .sum(axis=1, dtype=np.uint64)).view(np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(first, len(sets)), pa.array(keys, pa.binary()),
+                     pa.array(signs, pa.list_(pa.int64()))], ["id", "key", "bands"])
 
     return sketch
 
@@ -88,10 +92,10 @@ def _sketch(words: int, bands: int, rows: int):
 def _full_sets(words: int):
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(_shingle_sets(batch.column(1).to_pylist(), words))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([_set_key(s) for s in sets], pa.binary()),
-                 pa.array([s.tobytes() for s in sets], pa.binary())], ["key", "shingles"])
+            for _, sets in _shingle_sets(batch.column(1), words):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([_set_key(s) for s in sets], pa.binary()),
+                     pa.array([s.tobytes() for s in sets], pa.binary())], ["key", "shingles"])
 
     return full_sets
 
@@ -215,9 +219,13 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      **options) -> DataFrame:
     """``docs`` with one document of each group of :func:`near_copies`, the
-    one with the smallest id; all columns stay, whatever their names.  Rows
-    without an id and texts without words stay.  Of rows that repeat an id,
-    all stay or go together."""
-    groups = near_copies(docs, id_col, text_col, **options)
-    dropped = groups.where("id <> class_id").select(F.col("id").alias("_dropped_id")).distinct()
-    return docs.join(dropped, docs[id_col] == dropped["_dropped_id"], "left_anti")
+    one with the smallest id; rows without an id rank last.  All columns stay,
+    whatever their names.  Texts without words stay.  Rows are told apart by id
+    and text, so of rows that repeat an id each is judged by its own text; rows
+    equal in both stay or go together."""
+    text = F.coalesce(column(docs, text_col), F.lit(""))
+    row = F.struct(column(docs, id_col).isNull().alias("unnamed"), column(docs, id_col).alias("id"),
+                   F.sha2(text, 256).alias("digest"))
+    groups = near_copies(docs.select(row.alias("row"), text.alias("text")), "row", "text", **options)
+    dropped = groups.where("id <> class_id").select(F.col("id").alias("_dropped")).distinct()
+    return docs.join(dropped, row == dropped["_dropped"], "left_anti")

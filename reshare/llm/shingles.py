@@ -10,8 +10,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18  # a dozen temporary arrays take eight bytes a byte each
 _RANDOM = np.random.default_rng(20_240_229)
 _BYTE_CODES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -49,6 +51,35 @@ def chunks(texts: list[bytes], limit: int = CHUNK_BYTES) -> Iterator[tuple[int,
         yield first, texts[first:]
 
 
+def shares(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+    """The bytes of ``texts`` in runs of about ``limit``, each with its first
+    index; null is empty.  Only one run at a time leaves Arrow's memory."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
+    first = 0
+    while first < len(texts):
+        done = ends[first - 1] if first else 0
+        stop = max(first + 1, int(np.searchsorted(ends, done + limit, "right")))
+        part = texts.slice(first, stop - first)
+        yield first, [t or b"" for t in part.cast(pa.large_binary()).to_pylist()]
+        first = stop
+
+
+def long_text_parts(text: bytes, n: int, limit: int = CHUNK_BYTES) -> Iterator[bytes]:
+    """``text`` in parts of about ``limit`` bytes that together have the same
+    ``n``-word shingles: each repeats the last words of the one before."""
+    start, tail = 0, b""
+    while start < len(text):
+        end = start + limit
+        while end < len(text) and not _SPACE[text[end]]:
+            end += 1
+        part = text[start:end]
+        if not start or part.strip():
+            part = tail + part
+            yield part
+            tail = b" ".join(part.rsplit(None, n - 1)[-(n - 1):]) + b" " if n > 1 else b""
+        start = end
+
+
 def prefix_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Running hash sums and factors: ``(total[b] - total[a]) * back[a]`` is
     the hash of ``data[a:b]`` wherever it stands."""
