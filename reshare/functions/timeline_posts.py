@@ -8,7 +8,7 @@ post arrays, rows are told apart by a fingerprint of the array.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reshare.functions.posts import PARSE_OPTIONS, edge_char
@@ -85,3 +85,11 @@ def distinct_rows(timelines: DataFrame) -> DataFrame:
                              F.coalesce(F.size(F.filter("posts", lambda x: x.isNotNull())),
                                         F.lit(0)).alias("elements"))
             .dropDuplicates(TIMELINE_ROW + ["row_print"]))
+
+
+def newest_fetches(timelines: DataFrame) -> DataFrame:
+    """The rows of each viewer's latest fetch of each friend.  Every task drops
+    older fetches before the shuffle, so their posts never cross it."""
+    newest = Window.partitionBy("viewer_id", "user_id").orderBy(F.col("fetched_at").desc())
+    return (timelines.select(*TIMELINE_ROW, "posts").withColumn("age", F.rank().over(newest))
+            .where("age = 1").drop("age"))

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reshare.functions.records import DEFAULT_TOPIC, viewer_id_header
-from reshare.plans import (approx, follow_graph, history, ingest, learn, originals, quality,
-                           recommend, stores, timelines as tl, topic_health, viewers)
+from reshare.plans import (approx, backtest, follow_graph, history, ingest, learn, originals, quality,
+                           recommend, signals, stores, timelines as tl, topic_health, viewers)
 from reshare.session import apply_session_defaults, fresh_dir
 from reshare.sinks import state_table
 from reshare.sinks.actions import JsonLinesAction, for_each_post, newest_snapshot
@@ -135,6 +135,24 @@ def trending_authors_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.trending_authors_hourly(_records(spark, tables_dir))
 
 
+def viewer_author_affinity(spark: SparkSession, tables_dir: str, half_life: float = signals.WEEK) -> DataFrame:
+    return signals.viewer_author_affinity(_records(spark, tables_dir), half_life)
+
+
+def follow_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return signals.follow_attribution(_records(spark, tables_dir), _changes(spark, tables_dir))
+
+
+def coordinated_reposters(spark: SparkSession, tables_dir: str, window: int = 600) -> DataFrame:
+    return signals.coordinated_reposters(_records(spark, tables_dir), window)
+
+
+def recommendation_backtest(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_MOMENT,
+                            k: int = 10) -> DataFrame:
+    return backtest.recommendation_backtest(_records(spark, tables_dir), _follows(spark, tables_dir),
+                                            _changes(spark, tables_dir), cutoff, k)
+
+
 # --- originals ---------------------------------------------------------------
 
 def original_post_reposts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -320,6 +338,16 @@ def ingest_timelines_all_viewers(spark: SparkSession, tables_dir: str, cap: int
         "key", "value", "topic", "partition", viewer_id_header("headers").alias("viewer_id"))
 
 
+def harvest_and_rank(spark: SparkSession, tables_dir: str, cap: int = 200, topic_path: str | None = None,
+                     harvest: str = "all") -> DataFrame:
+    """Add every viewer's harvest to the topic at ``topic_path`` (default: a
+    fresh one) and rank each viewer's authors from the records read back."""
+    path = topic_path or fresh_dir(spark, "topic")
+    posts = ingest.newest_friend_posts(_follows(spark, tables_dir), _timelines(spark, tables_dir), cap, all_copies=True)
+    write_records(with_viewer_header(ingest.as_records(posts)), TopicSink(path=path), harvest)
+    return viewers.harvest_ranking(read_topic(spark, TopicSource(path=path)))
+
+
 def ingest_reconciliation(spark: SparkSession, tables_dir: str, cap: int = 200) -> DataFrame:
     return ingest.ingest_reconciliation(_follows(spark, tables_dir),
                                         _timelines(spark, tables_dir),

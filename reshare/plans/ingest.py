@@ -14,29 +14,34 @@ rows per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reshare.functions.encode import key_partition, record_key, record_value
 from reshare.functions.posts import is_object, json_document
 from reshare.functions.records import DEFAULT_TOPIC, viewer_id_header
-from reshare.functions.timeline_posts import parsed_timeline_posts
+from reshare.functions.timeline_posts import newest_fetches, parsed_timeline_posts
 from reshare.operators.graph import latest_listing_edges
 from reshare.operators.ranking import top_n_per_group
 
 DEFAULT_PARTITIONS = 12
 
 
-def newest_friend_posts(follows: DataFrame, timelines: DataFrame, cap: int = 200) -> DataFrame:
+def newest_friend_posts(follows: DataFrame, timelines: DataFrame, cap: int = 200,
+                        all_copies: bool = False) -> DataFrame:
     """``viewer_id, friend_id, post_id, post`` for the kept posts of every
-    viewer's friends."""
+    viewer's friends.  With ``all_copies``, differing copies of a post all stay
+    and count once towards ``cap``."""
     friends = latest_listing_edges(follows).withColumnRenamed("friend_id", "user_id")
-    fetched = timelines.join(friends, ["viewer_id", "user_id"], "left_semi")
-    latest = fetched.groupBy("viewer_id", "user_id").agg(F.max("fetched_at").alias("fetched_at"))
-    newest = fetched.join(latest, ["viewer_id", "user_id", "fetched_at"], "left_semi")
-    posts = (parsed_timeline_posts(newest, distinct_rows=False)
-             .groupBy("viewer_id", "user_id", "post_id").agg(F.max("post").alias("post")))
-    kept = top_n_per_group(posts, ["viewer_id", "user_id"], [F.col("post_id").desc()], cap)
+    newest = newest_fetches(timelines).join(friends, ["viewer_id", "user_id"], "left_semi")
+    posts = parsed_timeline_posts(newest, distinct_rows=False)
+    if all_copies:
+        ids = Window.partitionBy("viewer_id", "user_id").orderBy(F.col("post_id").desc())
+        kept = (posts.select("viewer_id", "user_id", "post_id", "post").distinct()
+                .withColumn("rank", F.dense_rank().over(ids)).where(F.col("rank") <= cap))
+    else:
+        posts = posts.groupBy("viewer_id", "user_id", "post_id").agg(F.max("post").alias("post"))
+        kept = top_n_per_group(posts, ["viewer_id", "user_id"], [F.col("post_id").desc()], cap)
     return kept.select("viewer_id", F.col("user_id").alias("friend_id"), "post_id", "post")
 
 

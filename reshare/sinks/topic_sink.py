@@ -4,10 +4,10 @@
   acknowledgement, retries and an idempotent producer; a failed send fails
   the task, and so the job.
 * **Files**: Parquet laid out by ``harvest``, ``topic`` and ``partition``.
-  Harvests with different tags add to each other; rerunning a harvest replaces
-  its own files instead of adding copies.  Each record carries its write time
-  as ``timestamp`` and an ``offset`` above those of the harvests before it,
-  unique in its partition, with gaps.
+  Offsets run on without gaps in each partition, from where the harvests before
+  ended.  A harvest is written aside and becomes part of the topic by one
+  rename, so a failed one leaves nothing; one that is already there is left as
+  it is.  A folder has one writer at a time.
 
 Before a file write, records are spread by topic partition and a hash of
 the value over ``spread`` slots, so a hot partition is written by several
@@ -16,12 +16,15 @@ tasks while each partition still gets a bounded number of files.
 
 from __future__ import annotations
 
+import re
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reshare.functions.records import DEFAULT_TOPIC
+from reshare.session import shared_dir
 
 
 @dataclass(frozen=True)
@@ -47,30 +50,51 @@ def with_viewer_header(records: DataFrame, viewer_col: str = "viewer_id") -> Dat
     return records.withColumn("headers", F.array(header))
 
 
-def _next_offset(spark: SparkSession, sink: TopicSink, harvest: str) -> int:
-    """One above the offsets of all other harvests in the folder."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(sink.path)
-    folder = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not folder.exists(path) or not folder.listStatus(path):
-        return 0
-    written = spark.read.parquet(sink.path).where(F.col("harvest") != harvest)
-    last = written.select(F.max("offset")).first()[0]
-    return 0 if last is None else last + 1
+def _numbered(records: DataFrame, spread: int) -> DataFrame:
+    """``records`` plus ``place``, which counts from 0 in each partition.
+
+    Every task holds the rows of a partition together, so their places follow
+    from the counts of the tasks before it.  The rows are kept in the shared
+    folder first: a repeated task must not deal them out anew.
+    """
+    shared_dir(records.sparkSession)
+    dealt = (records.repartition("partition", F.pmod(F.xxhash64("value"), F.lit(spread)))
+             .sortWithinPartitions("partition").checkpoint()
+             .withColumn("row", F.monotonically_increasing_id()).withColumn("task", F.shiftright("row", 33)))
+    earlier = Window.partitionBy("partition").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (dealt.groupBy("partition", "task").agg(F.min("row").alias("first"), F.count("*").alias("n"))
+              .select("partition", "task", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift")))
+    return dealt.join(starts, ["partition", "task"]).withColumn("place", F.col("row") + F.col("shift")).drop(
+        "row", "task", "shift")
 
 
 def write_records(records: DataFrame, sink: TopicSink, harvest: str,
                   spread: int = 8) -> None:
     """Append ``key, value, partition`` (and ``headers`` when present) to the
-    topic.  ``harvest`` names this harvest; use a new name for new data."""
+    topic.  ``harvest`` names this harvest, by letters, digits, ``_``, ``-`` and
+    dots; use a new name for new data."""
     cols = ["key", "value"] + (["headers"] if "headers" in records.columns else [])
     if sink.servers:
         (records.select(*cols, "partition").write.format("kafka").options(**sink.kafka_options()).save())
         return
-    out = (records.withColumn("topic", F.lit(sink.topic))
-           .withColumn("harvest", F.lit(harvest))
-           .withColumn("timestamp", F.current_timestamp())
-           .repartition("partition", F.pmod(F.xxhash64("value"), F.lit(spread)))
-           .withColumn("offset", F.monotonically_increasing_id() + _next_offset(records.sparkSession, sink, harvest)))
-    (out.select(*cols, "offset", "timestamp", "harvest", "topic", "partition").write
-     .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("harvest", "topic", "partition").parquet(sink.path))
+    if not re.fullmatch(r"\w[\w.-]*", harvest):
+        raise ValueError(f"not a name for a harvest: {harvest!r}")
+    spark = records.sparkSession
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    root, done = path(sink.path), path(f"{sink.path}/harvest={harvest}")
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(done):
+        return
+    numbered = _numbered(records.select(*cols, "partition"), spread)
+    if files.exists(root) and any(f.getPath().getName().startswith("harvest=") for f in files.listStatus(root)):
+        written = spark.read.schema("topic string, partition int, offset bigint").parquet(sink.path)
+        ends = written.where(F.col("topic") == sink.topic).groupBy("partition").agg((F.max("offset") + 1).alias("end"))
+        numbered = numbered.join(F.broadcast(ends), "partition", "left")  # a row per partition of the topic
+    else:
+        numbered = numbered.withColumn("end", F.lit(0))
+    aside = f"{sink.path}/_writing-{uuid.uuid4().hex}"
+    (numbered.select(*cols, (F.coalesce("end", F.lit(0)) + F.col("place")).alias("offset"),
+                     F.current_timestamp().alias("timestamp"), F.lit(sink.topic).alias("topic"), "partition")
+     .write.partitionBy("topic", "partition").parquet(aside))
+    if not files.rename(path(aside), done):
+        raise OSError(f"the harvest could not be moved to {done}")
