@@ -74,6 +74,14 @@ def _table_stream(spark: SparkSession, d: str, name: str) -> DataFrame:
     return spark.readStream.schema(schema).parquet(_file_or_folder(d, name))
 
 
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The columns of ``schema`` in what a stream wrote to ``path``; no rows
+    if the stream had no input."""
+    if not state_table.exists(spark, path):
+        return spark.range(0).select(F.from_json(F.lit("{}"), schema).alias("row")).select("row.*")
+    return spark.read.schema(schema).parquet(path)
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -173,8 +181,13 @@ def repost_delay_by_author(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- payload quality ---------------------------------------------------------
 
-def parse_posts(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    return quality.parse_posts(_records(spark, tables_dir), topic)
+def parse_posts(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC,
+                quarantine: str | None = None) -> DataFrame:
+    """Typed rows of the valid posts; the other records are written to the
+    table at ``quarantine`` (default: a fresh one) with the reason."""
+    records = _records(spark, tables_dir)
+    quality.quarantine(records, topic).write.mode("overwrite").parquet(quarantine or fresh_dir(spark, "quarantine"))
+    return quality.parse_posts(records, topic)
 
 
 def malformed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -436,8 +449,8 @@ def who_to_follow_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archive_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, chk = fresh_dir(spark, "archive"), fresh_dir(spark, "archive-chk")
     _run(streams.archive_topic(_topic_stream(spark, tables_dir), out, chk))
-    cols = [f.name for f in ENVELOPE.fields]
-    return spark.read.parquet(out).select(*cols, "day")
+    # With a schema of its own, topic "007" doesn't come back as the number 7.
+    return _stored(spark, out, ENVELOPE.toDDL() + ", day DATE")
 
 
 def stream_dedup_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -456,16 +469,16 @@ def stream_parse_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_author_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     table, chk = fresh_dir(spark, "author-totals"), fresh_dir(spark, "author-totals-chk")
     _run(streams.stream_author_upsert(_topic_stream(spark, tables_dir), table, chk))
-    return spark.read.parquet(table).select("screen_name", "number_connections_who_retweeted",
-                                            "max_retweet", "max_favourite")
+    return _stored(spark, table, "screen_name STRING, number_connections_who_retweeted BIGINT, max_retweet INT,"
+                                 " max_favourite INT")
 
 
 def stream_viewer_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
     table, chk = fresh_dir(spark, "viewer-rankings"), fresh_dir(spark, "viewer-rankings-chk")
     _run(streams.stream_viewer_rankings(_topic_stream(spark, tables_dir),
                                         _follows(spark, tables_dir), table, chk))
-    return spark.read.parquet(table).select("viewer_id", "author_id", "reposts",
-                                            "distinct_friends", "max_retweet", "max_favourite")
+    return _stored(spark, table, "viewer_id BIGINT, author_id BIGINT, reposts BIGINT, distinct_friends BIGINT,"
+                                 " max_retweet INT, max_favourite INT")
 
 
 def stream_trending_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -484,7 +497,7 @@ def stream_follow_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     table, chk = fresh_dir(spark, "follow-state"), fresh_dir(spark, "follow-state-chk")
     _run(streams.stream_follow_state(_table_stream(spark, tables_dir, tables.FOLLOW_CHANGES),
                                      table, chk))
-    return spark.read.parquet(table).select("viewer_id", "target_id", "followed", "changed_at")
+    return _stored(spark, table, "viewer_id BIGINT, target_id BIGINT, followed BOOLEAN, changed_at TIMESTAMP")
 
 
 def stream_ingest_timelines(spark: SparkSession, tables_dir: str) -> DataFrame:

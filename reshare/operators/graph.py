@@ -58,7 +58,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, source: int | None = None,
 
     Without ``source``, teleports and the mass of nodes without out-edges
     spread evenly over all nodes.  With ``source``, both go to that node
-    (personalized PageRank), and only nodes reached from it are kept.
+    (personalized PageRank), and only nodes reached from it are kept.  A graph
+    without edges gives no rows.
 
     PageRank checkpoints every iteration; a personalized step reads the
     previous scores only once, so a few steps are chained between
@@ -67,6 +68,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, source: int | None = None,
     """
     spark = edges.sparkSession
     edges = _materialise(edges.select("src", "dst"))
+    if edges.isEmpty():
+        return edges.select(F.col("src").alias("node"), F.lit(0.0).alias("score"))
     out_deg = _materialise(edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg")))
     weighted = _materialise(edges.join(out_deg, "src")
                             .select("src", "dst", (1.0 / F.col("deg")).alias("w")))

@@ -103,10 +103,14 @@ def follow_prediction(records: DataFrame, follows: DataFrame, changes: DataFrame
                       cutoff: str = DEFAULT_CUTOFF, model_path: str | None = None,
                       topic: str | None = DEFAULT_TOPIC) -> DataFrame:
     """Scores for held-out viewers' suggested authors: the probability that
-    the viewer follows the author after the cutoff."""
+    the viewer follows the author after the cutoff.  Without pairs to learn
+    from there are no scores."""
     labelled = follow_labels(pair_features(records, follows, changes, cutoff, topic), changes,
                              cutoff).cache()
-    model = train_follow_model(labelled.where(~held_out(labelled)))
+    known = labelled.where(~held_out(labelled))
+    if known.isEmpty():
+        return labelled.limit(0).select("viewer_id", "author_id", F.lit(0.0).alias("probability"))
+    model = train_follow_model(known)
     if model_path:
         model.write().overwrite().save(model_path)
     scored = model.transform(labelled.where(held_out(labelled)))
@@ -130,6 +134,9 @@ def author_embeddings(records: DataFrame, follows: DataFrame, rank: int = 16,
     authors = with_position(pairs.select("author_id").distinct(), [F.col("author_id")], "a")
     ratings = (pairs.join(viewers, "viewer_id").join(authors, "author_id")
                .select("v", "a", F.col("reposts").cast("float").alias("r")))
+    if ratings.isEmpty():
+        return ratings.select(F.lit("").alias("entity"), F.lit(0).cast("bigint").alias("account_id"),
+                              F.array(F.lit(0.0).cast("float")).alias("vector"))
     als = ALS(userCol="v", itemCol="a", ratingCol="r", implicitPrefs=True, rank=rank,
               maxIter=10, regParam=0.05, seed=seed, coldStartStrategy="drop")
     model = als.fit(ratings)

@@ -30,20 +30,19 @@ def merge_post_store(spark: SparkSession, store: str, timelines: DataFrame) -> N
     log_path, posts_path = f"{store}/fetch_log", f"{store}/posts"
     state_table.upsert(spark, log_path, fetches, FETCH_KEY,
                        [F.col("retweet_count").desc_nulls_last(),
-                        F.col("favorite_count").desc_nulls_last()])
+                        F.col("favorite_count").desc_nulls_last(), F.col("is_repost").desc()])
     log = state_table.read_table(spark, log_path)
     touched = fetches.select("post_id").distinct()
+    # One copy of the last fetch gives all columns; of equal ones, that of the
+    # smallest friend id.
+    last = F.max_by(F.struct("user_id", "retweet_count", "favorite_count", "is_repost"),
+                    F.struct("fetched_at", "retweet_count", "favorite_count", "is_repost", -F.col("user_id")))
     rebuilt = (log.join(touched, "post_id", "left_semi")
                .groupBy("post_id")
-               .agg(F.max("user_id").alias("user_id"),
-                    F.max("fetched_at").alias("last_fetched_at"),
-                    F.count(F.lit(1)).cast("int").alias("fetch_count"),
-                    F.max(F.struct("fetched_at", "retweet_count", "favorite_count")).alias("_last"),
-                    F.max("is_repost").alias("is_repost"))
-               .select("post_id", "user_id", "last_fetched_at", "fetch_count",
-                       F.col("_last.retweet_count").alias("retweet_count"),
-                       F.col("_last.favorite_count").alias("favorite_count"), "is_repost",
-                       F.lit(True).alias("_fresh")))
+               .agg(last.alias("last"), F.max("fetched_at").alias("last_fetched_at"),
+                    F.count(F.lit(1)).cast("int").alias("fetch_count"))
+               .select("post_id", "last.user_id", "last_fetched_at", "fetch_count", "last.retweet_count",
+                       "last.favorite_count", "last.is_repost", F.lit(True).alias("_fresh")))
 
     def replace(current: DataFrame | None, updates: DataFrame) -> DataFrame:
         stored = None if current is None else current.withColumn("_fresh", F.lit(False))

@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import rows
+from helpers import records_frame, rows
 from reshare import jobs
 from reshare.operators.graph import pagerank, weak_components
 from reshare.plans.stores import merge_current_follows, read_current_follows
@@ -68,3 +68,17 @@ def test_pagerank_reports_missing_convergence(spark):
     edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (1, 3)], "src bigint, dst bigint")
     with pytest.raises(RuntimeError):
         pagerank(edges, max_iter=5)
+
+
+def test_archive_keeps_topic_names(spark):
+    folder = fresh_dir(spark, "tables")
+    records_frame(spark, ["{}", None], topic="007").write.parquet(f"{folder}/topic_records.parquet")
+    assert [(r["topic"], r["offset"], r["day"]) for r in rows(jobs.archive_topic(spark, folder).orderBy("offset"))] == [
+        ("007", n, dt.date(2026, 10, 1)) for n in (0, 1)]
+
+
+def test_invalid_records_are_set_aside(spark):
+    folder, aside = fresh_dir(spark, "tables"), fresh_dir(spark, "quarantine")
+    records_frame(spark, ['{"id": 1}', "[]", None]).write.parquet(f"{folder}/topic_records.parquet")
+    assert jobs.parse_posts(spark, folder, quarantine=aside).count() == 1
+    assert sorted(r["reason"] for r in rows(spark.read.parquet(aside))) == ["not_object", "null"]

@@ -148,13 +148,12 @@ def test_post_store(spark, any_dir):
         def counter(doc, name):
             v = doc.get(name)
             return v if brute.is_int(v) and -2 ** 63 <= v < 2 ** 63 else None
-        pairs = [(counter(d, "retweet_count"), counter(d, "favorite_count"))
-                 for t, d in xs if t["fetched_at"] == last]
-        best = max(pairs, key=lambda p: ((p[0] is not None, p[0] or 0), (p[1] is not None, p[1] or 0)))
-        want[pid] = (max(t["user_id"] for t, _ in xs), last.replace(tzinfo=None),
-                     len({(t["user_id"], t["viewer_id"], t["fetched_at"]) for t, _ in xs}),
-                     best[0], best[1], any(isinstance(d.get("retweeted_status"), dict) or
-                                           (d.get("retweeted_status") is not None) for _, d in xs))
+        copies = [(t["user_id"], counter(d, "retweet_count"), counter(d, "favorite_count"),
+                   d.get("retweeted_status") is not None) for t, d in xs if t["fetched_at"] == last]
+        user, reposts, likes, is_repost = min(copies, key=lambda c: (
+            c[1] is None, -(c[1] or 0), c[2] is None, -(c[2] or 0), not c[3], c[0]))
+        want[pid] = (user, last.replace(tzinfo=None), len({(t["user_id"], t["viewer_id"], t["fetched_at"]) for t, _ in xs}),
+                     reposts, likes, is_repost)
     store = fresh_dir(spark, "test-post-store")
     timelines = tables.timelines(spark, any_dir)
     stores.merge_post_store(spark, store, timelines)
@@ -285,3 +284,19 @@ def test_jobs_report_utc_days_in_any_session_zone(spark, small_dir):
     got = {r["day"]: r["fetches"] for r in rows(jobs.fetch_health_daily(spark, small_dir))}
     assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
     assert got == {day: v[0] for day, v in brute.fetch_health(brute.load(small_dir, "timelines")).items()}
+
+
+def test_post_store_takes_one_whole_copy(spark):
+    """A made-up post that two friends' timelines hold, first as a repost."""
+    def fetch(user, day, post):
+        return (user, 1, dt.datetime(2026, 1, day, tzinfo=dt.timezone.utc), [post])
+
+    old = fetch(9, 1, '{"id": 5, "retweet_count": 8, "retweeted_status": {}}')
+    new = fetch(3, 2, '{"id": 5, "favorite_count": 2}')
+    schema = "user_id bigint, viewer_id bigint, fetched_at timestamp, posts array<string>"
+    for order in ((old, new), (new, old)):
+        store = fresh_dir(spark, "posts")
+        for row in order:
+            stores.merge_post_store(spark, store, spark.createDataFrame([row], schema))
+        assert [tuple(r.values()) for r in rows(stores.read_post_store(spark, store).drop("last_fetched_at"))] == [
+            (5, 3, 2, None, 2, False)]
