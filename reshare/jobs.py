@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reshare.functions.records import DEFAULT_TOPIC, viewer_id_header
-from reshare.plans import (approx, backtest, follow_graph, history, ingest, learn, originals, quality,
+from reshare.plans import (approx, backtest, bursts, follow_graph, history, ingest, learn, originals, quality,
                            recommend, signals, stores, timelines as tl, topic_health, viewers)
 from reshare.session import apply_session_defaults, fresh_dir
 from reshare.sinks import state_table
@@ -155,6 +155,10 @@ def coordinated_reposters(spark: SparkSession, tables_dir: str, window: int = 60
     return signals.coordinated_reposters(_records(spark, tables_dir), window)
 
 
+def repost_bursts(spark: SparkSession, tables_dir: str, risk: float = 0.01) -> DataFrame:
+    return bursts.repost_bursts(_records(spark, tables_dir), risk)
+
+
 def recommendation_backtest(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_MOMENT,
                             k: int = 10) -> DataFrame:
     return backtest.recommendation_backtest(_records(spark, tables_dir), _follows(spark, tables_dir),
@@ -225,6 +229,17 @@ def topic_partition_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_health.topic_partition_summary(_records(spark, tables_dir))
 
 
+def rebuild_topic(spark: SparkSession, tables_dir: str, partitions: int = 24, topic_path: str | None = None) -> DataFrame:
+    """Write the post topic and its backfill, in order of time, to a new topic
+    with more partitions at ``topic_path`` (default: a fresh one); read it back.
+    A topic that has been rebuilt there stays as it is."""
+    path = topic_path or fresh_dir(spark, "topic")
+    merged = topic_health.merged_topic(_records(spark, tables_dir), [DEFAULT_TOPIC, f"{DEFAULT_TOPIC}-backfill"], partitions)
+    write_records(merged, TopicSink(path=path), "rebuilt",
+                  order=["timestamp", "source_topic", "source_partition", "source_offset"])
+    return read_topic(spark, TopicSource(path=path)).select("partition", "offset", "key", "value", "timestamp", "headers")
+
+
 def offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_health.offset_gaps(_records(spark, tables_dir))
 
@@ -446,6 +461,14 @@ def who_to_follow_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         "max_favourite", "position")
 
 
+def sink_console(spark: SparkSession, tables_dir: str, rows: int = 20) -> DataFrame:
+    """Print the ranking after every micro-batch, for watching the stream
+    while developing; returns the last one."""
+    out, chk = fresh_dir(spark, "console"), fresh_dir(spark, "console-chk")
+    _run(streams.who_to_follow_stream(_topic_stream(spark, tables_dir), out, chk, print_rows=rows))
+    return newest_snapshot(spark, out)
+
+
 def archive_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, chk = fresh_dir(spark, "archive"), fresh_dir(spark, "archive-chk")
     _run(streams.archive_topic(_topic_stream(spark, tables_dir), out, chk))

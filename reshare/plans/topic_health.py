@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reshare.functions.encode import key_partition
 from reshare.functions.records import (DEFAULT_TOPIC, RECORD_ID, distinct_records, key_text,
                                        of_topic, utf8_text)
 
@@ -39,6 +40,16 @@ def topic_partition_summary(records: DataFrame) -> DataFrame:
                  F.max("timestamp").alias("max_timestamp")))
 
 
+def merged_topic(records: DataFrame, topics: list[str], partitions: int) -> DataFrame:
+    """The records of ``topics``, once each, with their partition in a topic of
+    ``partitions``; null keys go where empty ones do.  ``source_topic``,
+    ``source_partition`` and ``source_offset`` say where each came from."""
+    own = distinct_records(records.where(F.col("topic").isin(topics)))
+    return own.select("key", "value", "timestamp", "headers", F.col("topic").alias("source_topic"),
+                      F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
+                      key_partition(F.coalesce("key", F.lit(b"")), partitions).alias("partition"))
+
+
 def offset_gaps(records: DataFrame, block: int = LATE_BLOCK) -> DataFrame:
     """Maximal runs of absent offsets between each partition's least and
     greatest offset.

@@ -50,16 +50,18 @@ def with_viewer_header(records: DataFrame, viewer_col: str = "viewer_id") -> Dat
     return records.withColumn("headers", F.array(header))
 
 
-def _numbered(records: DataFrame, spread: int) -> DataFrame:
-    """``records`` plus ``place``, which counts from 0 in each partition.
+def _numbered(records: DataFrame, spread: int, order: list[str]) -> DataFrame:
+    """``records`` plus ``place``, which counts from 0 in each partition, by
+    ``order`` if given.
 
     Every task holds the rows of a partition together, so their places follow
     from the counts of the tasks before it.  The rows are kept in the shared
     folder first: a repeated task must not deal them out anew.
     """
     shared_dir(records.sparkSession)
-    dealt = (records.repartition("partition", F.pmod(F.xxhash64("value"), F.lit(spread)))
-             .sortWithinPartitions("partition").checkpoint()
+    dealt = (records.repartitionByRange("partition", *order) if order
+             else records.repartition("partition", F.pmod(F.xxhash64("value"), F.lit(spread))))
+    dealt = (dealt.sortWithinPartitions("partition", *order).checkpoint()
              .withColumn("row", F.monotonically_increasing_id()).withColumn("task", F.shiftright("row", 33)))
     earlier = Window.partitionBy("partition").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     starts = (dealt.groupBy("partition", "task").agg(F.min("row").alias("first"), F.count("*").alias("n"))
@@ -69,11 +71,11 @@ def _numbered(records: DataFrame, spread: int) -> DataFrame:
 
 
 def write_records(records: DataFrame, sink: TopicSink, harvest: str,
-                  spread: int = 8) -> None:
-    """Append ``key, value, partition`` (and ``headers`` when present) to the
-    topic.  ``harvest`` names this harvest, by letters, digits, ``_``, ``-`` and
+                  spread: int = 8, order: list[str] | None = None) -> None:
+    """Append ``key, value, partition`` (and ``headers`` and ``timestamp`` when
+    present) to the topic.  Offsets in a folder follow the columns in ``order``.  ``harvest`` names this harvest, by letters, digits, ``_``, ``-`` and
     dots; use a new name for new data."""
-    cols = ["key", "value"] + (["headers"] if "headers" in records.columns else [])
+    cols = ["key", "value", *(c for c in ("headers", "timestamp") if c in records.columns)]
     if sink.servers:
         (records.select(*cols, "partition").write.format("kafka").options(**sink.kafka_options()).save())
         return
@@ -85,7 +87,11 @@ def write_records(records: DataFrame, sink: TopicSink, harvest: str,
     files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if files.exists(done):
         return
-    numbered = _numbered(records.select(*cols, "partition"), spread)
+    if "timestamp" not in cols:
+        records = records.withColumn("timestamp", F.current_timestamp())
+        cols.append("timestamp")
+    order = order or []
+    numbered = _numbered(records.select(*dict.fromkeys([*cols, "partition", *order])), spread, order)
     if files.exists(root) and any(f.getPath().getName().startswith("harvest=") for f in files.listStatus(root)):
         written = spark.read.schema("topic string, partition int, offset bigint").parquet(sink.path)
         ends = written.where(F.col("topic") == sink.topic).groupBy("partition").agg((F.max("offset") + 1).alias("end"))
@@ -94,7 +100,7 @@ def write_records(records: DataFrame, sink: TopicSink, harvest: str,
         numbered = numbered.withColumn("end", F.lit(0))
     aside = f"{sink.path}/_writing-{uuid.uuid4().hex}"
     (numbered.select(*cols, (F.coalesce("end", F.lit(0)) + F.col("place")).alias("offset"),
-                     F.current_timestamp().alias("timestamp"), F.lit(sink.topic).alias("topic"), "partition")
+                     F.lit(sink.topic).alias("topic"), "partition")
      .write.partitionBy("topic", "partition").parquet(aside))
     if not files.rename(path(aside), done):
         raise OSError(f"the harvest could not be moved to {done}")
