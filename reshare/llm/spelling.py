@@ -39,18 +39,25 @@ _ROWS = 2048
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
+def lower_ascii(text: Column) -> Column:
+    """``text`` with A to Z, and no other letters, in lower case."""
+    return F.translate(text, _UPPER, _UPPER.lower())
+
+
 def letter_runs(text: Column) -> Column:
-    """The words of a text: runs of Latin letters, with A to Z in lower case."""
-    return F.regexp_extract_all(F.translate(text, _UPPER, _UPPER.lower()), F.lit(LETTER_RUN), F.lit(0))
+    """The runs of Latin letters in a text."""
+    return F.regexp_extract_all(text, F.lit(LETTER_RUN), F.lit(0))
 
 
 def count_words(docs: DataFrame, text_col: str = "text", min_length: int = MIN_LENGTH,
                 min_count: int = MIN_COUNT) -> DataFrame:
     """``word, n``: how often each word of at least ``min_length`` code points
-    occurs in all texts, from ``min_count`` on.  Null texts have no words."""
-    words = docs.select(F.explode(letter_runs(F.col(text_col))).alias("word"))
-    return (words.where(F.length("word") >= min_length).groupBy("word")
-            .agg(F.count("*").alias("n")).where(F.col("n") >= min_count))
+    occurs in all texts, from ``min_count`` on.  Words are runs of Latin
+    letters, with A to Z in lower case.  Null texts have no words."""
+    runs = docs.select(F.explode(letter_runs(F.col(text_col))).alias("run"))
+    counts = runs.where(F.length("run") >= min_length).groupBy("run").agg(F.count("*").alias("n"))
+    return (counts.groupBy(lower_ascii(F.col("run")).alias("word")).agg(F.sum("n").alias("n"))
+            .where(F.col("n") >= min_count))
 
 
 def one_edit(a: str, b: str) -> bool:
