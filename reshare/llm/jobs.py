@@ -100,7 +100,8 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
               for kind in pii.CERTAIN]
     return found.select(F.col("id").alias("doc_id"), *counts,
                         F.sha2(pii.span_list(certain), 256).alias("base_sha256"),
-                        pii.span_list(F.col("spans")).alias("spans"))
+                        pii.span_list(F.col("spans")).alias("spans"),
+                        F.transform("spans", lambda s: F.round(s["score"], 2)).alias("scores"))
 
 
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Personal data in texts: spans, checks and confidence.
+"""Personal data and secrets in texts: spans, checks and confidence.
 
 Regular expressions propose spans, validators confirm them (number ranges,
-the Luhn digit of cards, the mod-97 remainder of IBANs), and words shortly
-before a span raise its score.  Spans of clear form stay whatever their
+the Luhn digit of cards, the mod-97 remainder of IBANs, the mix of characters
+in secrets), and words close to a span raise its score.  Spans of clear form stay whatever their
 score; those of a form that other numbers share need a context word.
 
 Patterns use possessive repetition, so long runs of letters or digits take
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Kinds in the order that breaks ties between spans of equal start.
-KINDS = ["email", "ip", "card", "phone", "iban", "local_phone"]
+KINDS = ["email", "ip", "card", "phone", "iban", "local_phone", "access_key", "secret"]
 CERTAIN = KINDS[:4]
 LEAST_SCORE = 0.7
 CONTEXT = 40
@@ -39,6 +39,16 @@ def _iban() -> str:
     return rf"(?<![A-Za-z0-9])(?:{'|'.join(forms)})(?![A-Za-z0-9])"
 
 
+# Access keys and tokens that services issue with a fixed beginning.
+ACCESS_KEYS = [
+    "(?:AKIA|ASIA)[A-Z0-9]{16}", "AIza[A-Za-z0-9_-]{35}", "gh[opsru]_[A-Za-z0-9]{36}", "github_pat_[A-Za-z0-9_]{82}",
+    "glpat-[A-Za-z0-9_-]{20}", "xox[abprs]-[A-Za-z0-9-]{10,72}", "[rs]k_live_[A-Za-z0-9]{24,99}",
+    r"eyJ[A-Za-z0-9_-]{8,4000}\.eyJ[A-Za-z0-9_-]{8,4000}\.[A-Za-z0-9_-]{8,4000}", "-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----",
+]
+# A name that a secret is assigned to, as in: token = "...".
+_SECRET_NAME = r"(?:token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key|private[_-]?key)[\"']?\x20{0,2}[:=]\x20{0,2}[\"']?"
+_SECRET = "A-Za-z0-9+/_=.~-"
+
 _LOCAL = "A-Za-z0-9._%+-"
 PATTERNS = {
     "email": rf"(?:(?<![{_LOCAL}])|\G)[{_LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -47,20 +57,26 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     "iban": _iban(),
     "local_phone": r"(?<![0-9+().-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[.-][0-9]{4}(?![0-9-])",
+    "access_key": rf"(?<![A-Za-z0-9])(?:{'|'.join(ACCESS_KEYS)})(?![A-Za-z0-9])",
+    "secret": rf"(?<=[\x20:=\"'])(?<=(?i:{_SECRET_NAME}))[{_SECRET}]{{12,}}+",
 }
 # What a text must hold for the pattern to be worth running.
 HINTS = {
     "email": "@", "phone": "+", "ip": r"[0-9]\.[0-9]++\.[0-9]", "card": r"[0-9](?:[\x20-]?+[0-9]){11}",
     "iban": r"[A-Z]{2}[0-9]{2}\x20?[A-Z0-9]{4}", "local_phone": r"[0-9]{3}[.-][0-9]{4}",
+    "access_key": r"AKIA|ASIA|AIza|gh[opsru]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|eyJ|-----BEGIN ",
+    "secret": f"(?i){_SECRET_NAME}",
 }
 CONTEXT_WORDS = {
     "email": r"(?i)\b(?:e-?mail|contact|write|mailto)\b", "ip": r"(?i)\b(?:ip|address|host|server)\b",
     "card": r"(?i)\b(?:card|visa|mastercard|amex|credit|payment)\b",
     "phone": r"(?i)\b(?:phone|tel|call|mobile|fax|cell)\b", "iban": r"(?i)\b(?:iban|bank|account)\b",
     "local_phone": r"(?i)\b(?:phone|tel|call|mobile|fax|cell)\b",
+    "access_key": r"(?i)\b(?:key|token|secret|credentials?)\b", "secret": r"(?i)\b(?:login|auth|credentials?|bearer)\b",
 }
-# Score of a confirmed span without context; a context word adds 0.3.
-SCORES = {"email": 0.7, "ip": 0.6, "card": 0.7, "phone": 0.6, "iban": 0.8, "local_phone": 0.4}
+# Score of a confirmed span without context; a context word adds 0.3, up to 1.
+SCORES = {"email": 0.7, "ip": 0.6, "card": 0.7, "phone": 0.6, "iban": 0.8, "local_phone": 0.4,
+          "access_key": 0.9, "secret": 0.7}
 
 
 def _digits(text: Column) -> Column:
@@ -96,6 +112,10 @@ def _valid(kind: str, found: Column) -> Column:
         "phone": lambda: F.length(_digits(found)).between(9, 15),
         "iban": lambda: mod97(found),
         "local_phone": lambda: F.lit(True),
+        "access_key": lambda: F.lit(True),
+        # Secrets are drawn at random: letters and digits, few of them repeated.
+        "secret": lambda: (found.rlike("[0-9]") & found.rlike("[A-Za-z]")
+                           & (F.size(F.array_distinct(F.split(found, ""))) >= 8)),
     }[kind]()
 
 
@@ -124,7 +144,9 @@ def _spans(kind: str) -> Column:
     def rate(span: Column) -> Column:
         first = F.greatest(span["start"] - CONTEXT, F.lit(0))
         before = F.substring(F.col("text"), first + 1, span["start"] - first)
-        score = F.lit(SCORES[kind]) + F.when(before.rlike(CONTEXT_WORDS[kind]), 0.3).otherwise(0.0)
+        after = F.substring(F.col("text"), span["end"] + 1, F.lit(CONTEXT))
+        near = before.rlike(CONTEXT_WORDS[kind]) | after.rlike(CONTEXT_WORDS[kind])
+        score = F.least(F.lit(SCORES[kind]) + F.when(near, 0.3).otherwise(0.0), F.lit(1.0))
         return F.struct(span["start"].alias("start"), F.lit(KINDS.index(kind)).alias("rank"),
                         span["end"].alias("end"), F.lit(kind).alias("kind"), span["found"].alias("found"),
                         score.alias("score"))

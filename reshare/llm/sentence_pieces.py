@@ -35,6 +35,7 @@ LONG_CHUNK = 48  # symbols from which pairs are kept in a heap
 REMEMBERED = 500_000  # chunks in a task's table
 _AT_ONCE = 200_000  # chunks of one text that are held at a time
 _BATCH_CHARS = 2_000_000
+_TEXTS = 256
 _NONE = float("inf")
 
 
@@ -176,17 +177,11 @@ def piece_table(content: bytes) -> PieceTable:
     return PieceTable(content)
 
 
-def _shares(texts: list[str | None]) -> Iterator[tuple[int, list[str]]]:
-    """``texts`` in runs of bounded size, each with its first index."""
-    first, size, share = 0, 0, []
-    for i, text in enumerate(texts):
-        if share and size + len(text or "") > _BATCH_CHARS:
-            yield first, share
-            first, size, share = i, 0, []
-        share.append(text or "")
-        size += len(text or "")
-    if share:
-        yield first, share
+def _shares(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """The texts of an Arrow column, a bounded number at a time, each with the
+    index of its first; null is empty."""
+    for first in range(0, len(column), _TEXTS):
+        yield first, [text or "" for text in column.slice(first, _TEXTS).to_pylist()]
 
 
 def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -198,7 +193,7 @@ def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             table = piece_table(shared.value)
-            for first, texts in _shares(batch.column(1).to_pylist()):
+            for first, texts in _shares(batch.column(1)):
                 ids = table.encode_all(texts)
                 ends = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype(np.int32)
                 values = pa.array(np.frombuffer(b"".join(ids), np.int32))
