@@ -1,20 +1,21 @@
 """Quality rules whose thresholds limit how much good text they reject.
 
 A document's statistics are ratios where more is worse.  Each stratum
-(language) has one sequence of levels, from loose to strict, with a cutoff for
-every ratio.  They are tested in this order on documents labelled good: a level
-passes when the exact binomial tail shows that all its cutoffs together reject
-less than the allowed share of good text.  The last level before the first
-failure gives the rules.  Because the order is fixed, the number of levels costs
-no certainty; the error is only divided among the strata.  The cutoffs are
-quantiles of other documents than those they are tested on.
+(language) has one sequence of steps; every step tightens the cutoff of one
+ratio.  The steps that reject most bad text for each good text lost come first,
+as far as other labelled documents show.  They are tested in this order on
+documents labelled good: a step passes when the exact binomial tail shows that
+all cutoffs so far together reject less than the allowed share of good text.
+The last step before the first failure gives the rules.  Because the order is
+fixed before the test, the number of steps costs no certainty; the error is
+only divided among the strata.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reshare.session import shared_dir
@@ -25,7 +26,9 @@ WINDOW = 5
 RATIOS = ["symbols", "capitals", "marks", "repeats", "dup_lines"]
 FALSE_REJECTIONS = 0.02
 ERROR = 0.05
-# Quantiles that give the cutoffs of each level.
+# One in so many good documents helps to order the steps; the others test them.
+ORDERING_SHARE = 5
+# Quantiles of text not labelled bad that give each ratio's cutoffs, loosest first.
 LEVELS = [1 - i / 400 for i in range(201)]
 
 
@@ -93,8 +96,48 @@ def binomial_tail(n: Column, k: Column, share: float) -> Column:
     return F.when(k > n * share, F.lit(1.0)).otherwise(total)
 
 
-def _levels_passed(name: str) -> Column:
-    return F.size(F.filter(f"{name}_grid", lambda cutoff: F.col(name) <= cutoff))
+def _join_stratum(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Join on ``stratum``, where null equals null, and on ``keys``."""
+    right = right.withColumnRenamed("stratum", "_stratum")
+    for key in keys:
+        right = right.withColumnRenamed(key, f"_{key}")
+    same = reduce(lambda a, b: a & b, [left[key] == right[f"_{key}"] for key in keys],
+                  left["stratum"].eqNullSafe(right["_stratum"]))
+    return left.join(right, same, how).drop("_stratum", *[f"_{key}" for key in keys])
+
+
+def _ordered_steps(others: DataFrame) -> DataFrame:
+    """``stratum, rule, cutoff, step``: cutoffs in the order to test them.
+
+    A level's promise is the most bad documents per good one that its ratio
+    still rejects from there on.  Levels that promise nothing are left out,
+    unless the stratum has no document labelled bad to tell them apart.
+    """
+    grids = others.where("bad is null or bad = 0").groupBy("stratum").agg(*[
+        F.array_distinct(F.percentile_approx(name, F.lit(LEVELS), F.lit(10000))).alias(f"{name}_grid")
+        for name in RATIOS])
+    levels = (grids.select("stratum", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("rule"), F.col(f"{name}_grid").alias("grid")) for name in RATIOS])))
+        .select("stratum", "rule", F.posexplode("grid").alias("level", "cutoff")))
+    # Cutoffs fall from level to level, so a document passes the first few.
+    failed = F.inline(F.array(*[F.struct(F.lit(name).alias("rule"), F.size(F.filter(
+        f"{name}_grid", lambda cutoff: F.col(name) <= cutoff)).alias("level")) for name in RATIOS]))
+    tally = (_join_stratum(others.where("bad is not null"), grids).select("stratum", "bad", failed)
+             .groupBy("stratum", "rule", "level")
+             .agg(F.sum("bad").alias("n_bad"), F.sum(1 - F.col("bad")).alias("n_good")))
+    by_level = Window.partitionBy("stratum", "rule").orderBy("level")
+    onwards = by_level.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    so_far = by_level.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = (_join_stratum(levels, tally, "rule", "level", how="left").na.fill(0, ["n_bad", "n_good"])
+               .withColumns({"sum_bad": F.sum("n_bad").over(so_far), "sum_good": F.sum("n_good").over(so_far)})
+               .withColumn("later", F.collect_list(F.struct("sum_bad", "sum_good")).over(onwards)))
+    gain = F.array_max(F.transform("later", lambda x: (x["sum_bad"] - F.col("sum_bad") + F.col("n_bad"))
+                                   / (x["sum_good"] - F.col("sum_good") + F.col("n_good") + 1)))
+    rated = (counted.withColumn("gain", gain).withColumn("promise", F.min("gain").over(so_far))
+             .withColumn("best", F.max("promise").over(Window.partitionBy("stratum"))))
+    order = Window.partitionBy("stratum").orderBy(F.desc("promise"), "level", "rule")
+    return (rated.where("promise > 0 or best = 0")
+            .select("stratum", "rule", "cutoff", F.row_number().over(order).alias("step")))
 
 
 def safe_cutoffs(good: DataFrame, share: float = FALSE_REJECTIONS, error: float = ERROR,
@@ -103,30 +146,34 @@ def safe_cutoffs(good: DataFrame, share: float = FALSE_REJECTIONS, error: float
 
     ``share`` is the false rejection allowed to all rules of a stratum
     together, ``error`` the chance that any stratum exceeds it.  ``others``
-    are documents apart from ``good`` whose quantiles are the cutoffs to test;
-    without them every second good document serves for that.
+    are documents apart from ``good`` that give the cutoffs to test and their
+    order; without them every second good document serves for that.  Their
+    column ``bad``, if any, is 1 for bad documents, 0 for good ones and null
+    for unlabelled ones.
     """
     if others is None:
         dealt = good.withColumn("turn", F.monotonically_increasing_id() % 2)
         good, others = dealt.where("turn = 0"), dealt.where("turn = 1")
-    grids = others.groupBy(F.col("stratum").alias("s")).agg(*[
-        F.percentile_approx(name, F.lit(LEVELS), F.lit(10000)).alias(f"{name}_grid") for name in RATIOS])
-    # Cutoffs fall from level to level, so a document passes the first few.
-    passed = F.least(*[_levels_passed(name) for name in RATIOS])
-    counts = (good.join(grids, F.col("stratum").eqNullSafe(F.col("s"))).groupBy("stratum", passed.alias("passed"))
-              .agg(F.count("*").alias("docs")).groupBy("stratum")
-              .agg(F.sum("docs").alias("n"), F.collect_list(F.struct("passed", "docs")).alias("counts")))
-    tested = counts.select("stratum", "n", "counts", F.explode(F.lit(list(range(len(LEVELS))))).alias("level"))
-    rejected = F.aggregate(F.filter("counts", lambda c: c["passed"] <= F.col("level")), F.lit(0).cast("long"),
-                           lambda total, c: total + c["docs"])
+    if "bad" not in others.columns:
+        others = others.withColumn("bad", F.lit(None).cast("int"))
+    steps = _ordered_steps(others).checkpoint()
+    ladders = steps.groupBy("stratum").agg(F.collect_list(F.struct("rule", "cutoff", "step")).alias("steps"))
+    ratios = F.create_map(*[x for name in RATIOS for x in (F.lit(name), F.col(name))])
+    fails = F.filter("steps", lambda s: F.col("ratios")[s["rule"]] > s["cutoff"])
+    first_failed = (_join_stratum(good.withColumn("ratios", ratios), ladders)
+                    .select("stratum", F.array_min(F.transform(fails, lambda s: s["step"])).alias("step"))
+                    .groupBy("stratum", "step").agg(F.count("*").alias("docs")))
+    sizes = first_failed.groupBy("stratum").agg(F.sum("docs").alias("n"))
     strata = good.select("stratum").distinct().count()
-    # More rejections never pass where fewer failed: the last pass ends the sequence.
-    reached = (tested.withColumn("rejected", rejected)
+    so_far = Window.partitionBy("stratum").orderBy("step")
+    rejected = (_join_stratum(_join_stratum(steps, first_failed, "step", how="left"), sizes)
+                .withColumn("rejected", F.sum(F.coalesce("docs", F.lit(0))).over(so_far)))
+    # Rejections only grow, so the last step that passes ends the sequence.
+    reached = (rejected.groupBy("stratum", "n", "rejected").agg(F.max("step").alias("reached"))
                .where(binomial_tail(F.col("n"), F.col("rejected"), share) <= error / max(strata, 1))
-               .groupBy("stratum").agg(F.max("level").alias("level")))
-    return reached.join(grids, F.col("stratum").eqNullSafe(F.col("s"))).select("stratum", F.inline(F.array(*[
-        F.struct(F.lit(name).alias("rule"), F.get(f"{name}_grid", F.col("level")).alias("cutoff"))
-        for name in RATIOS])))
+               .groupBy("stratum").agg(F.max("reached").alias("reached")))
+    return (_join_stratum(steps, reached).where("step <= reached")
+            .groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff")))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -136,10 +183,11 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
 
     A document fails the base rules with fewer than 10 words or when more than
     a fifth of its words repeat.  Others are kept unless a ratio lies above
-    the cutoff of its stratum.  ``labels`` marks good documents with 1.  Null
-    and empty texts have no words and fail.  A null stratum is one of its own;
-    strata with few good labels (under about 220 with four strata) reject
-    nothing.  Other columns are ignored.
+    the cutoff of its stratum.  ``labels`` marks good documents with 1 and bad
+    ones with 0; a document with both counts as good.  Null and empty texts
+    have no words and fail.  A null stratum is one of its own; strata with few
+    good labels (under about 270 with four strata) reject nothing.  Other
+    columns are ignored.
     """
     shared_dir(docs.sparkSession)
     rated = text_statistics(docs, id_col, text_col, stratum_col).withColumns({
@@ -148,10 +196,12 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
         "dup_lines": _per("n_dup_lines", "n_lines"),
         "base_failed": (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")),
     }).checkpoint()
-    good_ids = labels.where(F.col(label_col).cast("int") == 1).select(F.col(id_col).alias("id")).distinct()
-    usable = rated.where(~F.col("base_failed"))
-    cutoffs = safe_cutoffs(usable.join(good_ids, "id", "left_semi"), share, error,
-                           usable.join(good_ids, "id", "left_anti"))
+    marks = (labels.where(F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("id"))
+             .agg(F.min((F.col(label_col).cast("int") != 1).cast("int")).alias("bad")))
+    usable = (rated.where(~F.col("base_failed")).join(marks, "id", "left")
+              .withColumn("tests", F.coalesce((F.col("bad") == 0) & (
+                  F.crc32(F.col("id").cast("string").cast("binary")) % ORDERING_SHARE > 0), F.lit(False))))
+    cutoffs = safe_cutoffs(usable.where("tests"), share, error, usable.where(~F.col("tests")))
     rules = cutoffs.groupBy(F.col("stratum").alias("s")).agg(
         F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
     over = reduce(lambda a, b: a | b, [F.coalesce(F.col(name) > F.col("cutoffs")[name], F.lit(False))

@@ -147,6 +147,31 @@ def test_cutoffs_for_small_strata(spark):
     assert len(cutoffs) == 15 and all(r.cutoff == 0.1 for r in cutoffs)
 
 
+def test_telling_ratio_rejects_bad_texts(spark):
+    """Bad texts hold a symbol; capitals are as common in good ones."""
+    rows, labels = [], []
+    for i in range(1200):
+        bad = i % 6 == 0
+        text = " ".join(f"w{i}x{k}" for k in range(12)) + (" #" if bad else " a") + "B" * (i % 7)
+        rows.append((i, text, None if i < 1150 else "few", 1))
+        if i % 2 == 0 or not bad:
+            labels.append((i, int(not bad)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, bad int")
+    marks = spark.createDataFrame(labels, "doc_id bigint, quality int")
+    kept = {r.id: r.kept for r in judge_quality(docs, marks).collect()}
+    assert not any(kept[i] for i in range(0, 1150, 6))
+    assert sum(not kept[i] for i in range(1150) if i % 6) <= 0.02 * 958
+    assert all(kept[i] for i in range(1150, 1200))
+
+
+def test_quality_on_labelled_documents(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labels = jobs.table(spark, folder, "labels")
+    rated = jobs.quality_verdicts(spark, folder).where("not base_failed").join(labels, "doc_id")
+    share = dict(rated.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
+    assert share[1] > 0.98 and share[0] < 0.1
+
+
 def test_license_notices(spark):
     apache = NOTICES["apache-2.0"]
     texts = [f"x. {apache}. y", "licensed UNDER the apache license -- version 2.0", None, "",
