@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reshare.functions.records import DEFAULT_TOPIC, viewer_id_header
-from reshare.plans import (approx, backtest, bursts, follow_graph, history, ingest, learn, originals, quality,
+from reshare.plans import (approx, backtest, bursts, follow_graph, friend_posts, history, ingest, learn, originals, quality,
                            recommend, signals, stores, timelines as tl, topic_health, viewers)
 from reshare.session import apply_session_defaults, fresh_dir
 from reshare.sinks import state_table
@@ -426,6 +426,10 @@ def friend_author_diversity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tl.friend_author_diversity(_timelines(spark, tables_dir))
 
 
+def deleted_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return friend_posts.deleted_posts(_timelines(spark, tables_dir))
+
+
 def sink_custom_action(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hand every harvested (friend, post) pair to an action that appends it
     as a JSON line to a shared folder, then read back what it wrote."""
@@ -530,3 +534,22 @@ def stream_ingest_timelines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("key", "value", "topic", "partition", "viewer_id",
                                           "fetched_at")
 
+
+def friend_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep friends' posting sessions current in a fresh table while timeline
+    exports arrive, and return them."""
+    table, chk = fresh_dir(spark, "sessions"), fresh_dir(spark, "sessions-chk")
+    _run(streams.stream_friend_sessions(_table_stream(spark, tables_dir, tables.TIMELINES), table, chk))
+    return friend_posts.friend_sessions(_stored(
+        spark, table, "user_id BIGINT, post_id BIGINT, created_at TIMESTAMP, is_repost BOOLEAN,"
+                      " session_start TIMESTAMP"))
+
+
+def stream_repost_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert viewers of posts that several friends repost within a day, in a
+    fresh table, and return the alerts."""
+    table, chk = fresh_dir(spark, "alerts"), fresh_dir(spark, "alerts-chk")
+    _run(streams.stream_repost_alerts(_topic_stream(spark, tables_dir), _follows(spark, tables_dir), table, chk))
+    return signals.repost_alerts(_stored(
+        spark, table, "viewer_id BIGINT, original_id STRING, author_id BIGINT, friend_id BIGINT,"
+                      " created_at TIMESTAMP, alerted_at TIMESTAMP, friend_ids ARRAY<BIGINT>"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reshare.functions.records import DEFAULT_TOPIC, of_topic, viewer_id_header
 from reshare.functions.timefmt import post_time
+from reshare.operators.graph import latest_listing_edges
 from reshare.operators.ranking import top_n_per_group
 from reshare.plans.recommend import posts_of_topic
 from reshare.session import shared_dir
@@ -130,3 +131,38 @@ def coordinated_reposters(records: DataFrame, window: int = 600, topic: str | No
     return close.join(shared, ["account_a", "account_b"]).select(
         "account_a", "account_b", "close_reposts", "shared_originals",
         (F.col("close_reposts") / F.col("shared_originals")).alias("close_share"))
+
+
+ALERT_GROUP = ["viewer_id", "original_id", "author_id"]
+
+
+def alert_signals(records: DataFrame, follows: DataFrame, topic: str | None = DEFAULT_TOPIC) -> DataFrame:
+    """Friends' reposts of accounts that their viewer neither is nor follows:
+    ``viewer_id, original_id, author_id, friend_id, created_at``."""
+    known = repost_signals(records, topic).select(*ALERT_GROUP, "friend_id", "created_at").dropna()
+    followed = latest_listing_edges(follows).withColumnRenamed("friend_id", "author_id")
+    return known.where("author_id <> viewer_id").join(followed, ["viewer_id", "author_id"], "left_anti")
+
+
+def signals_with_alerts(signals: DataFrame, friends: int = 3, within: int = DAY) -> DataFrame:
+    """Each friend's earliest repost of an original, with the alert it belongs
+    to: ``alerted_at``, when ``friends`` friends had reposted the original at
+    most ``within`` seconds apart for the first time, and their ``friend_ids``.
+
+    The result can take part again together with later records, which correct
+    an alert instead of repeating it.
+    """
+    first = signals.groupBy(*ALERT_GROUP, "friend_id").agg(F.min("created_at").alias("created_at"))
+    group = Window.partitionBy(*ALERT_GROUP)
+    recent = group.orderBy(F.unix_micros("created_at")).rangeBetween(-within * 1_000_000, Window.currentRow)
+    met = F.when(F.size("recent") >= friends, F.struct("created_at", F.array_sort("recent").alias("friend_ids")))
+    return (first.withColumn("recent", F.collect_list("friend_id").over(recent))
+            .withColumn("alert", F.min(met).over(group))
+            .select(*ALERT_GROUP, "friend_id", "created_at", F.col("alert.created_at").alias("alerted_at"),
+                    "alert.friend_ids"))
+
+
+def repost_alerts(signals: DataFrame) -> DataFrame:
+    """One row per alert of :func:`signals_with_alerts`."""
+    return (signals.where("alerted_at is not null").groupBy(*ALERT_GROUP)
+            .agg(F.first("alerted_at").alias("alerted_at"), F.first("friend_ids").alias("friend_ids")))
