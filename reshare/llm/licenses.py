@@ -99,7 +99,9 @@ def find_notices(text: str, notices: list[Notice], coverage: float) -> Iterator[
     """``(license, coverage, start, end)`` of every notice in the text by
     start, with places in characters; finds do not overlap."""
     places = {}
-    found = [(m.group(), m.start(), m.end()) for m in _WORD.finditer(text.lower())]
+    # The dotted capital I is the only character that grows in lower case.
+    lowered = text.replace("\u0130", "i").lower()
+    found = [(m.group(), m.start(), m.end()) for m in _WORD.finditer(lowered)]
     for i, (word, _, _) in enumerate(found):
         places.setdefault(word, []).append(i)
     words = [w for w, _, _ in found]

@@ -224,6 +224,12 @@ def test_notices_in_a_row_are_all_found(spark):
     assert got == [(0, 7), (0, 28), (1, 2), (1, 23), (2, 4), (2, 4 + size), (2, 4 + 2 * size)]
 
 
+def test_places_count_characters_of_the_text(spark):
+    notice = "Released under the MIT License"
+    docs = spark.createDataFrame([(1, f"\u0130\u0130\u0130 {notice}")], "doc_id bigint, text string")
+    assert [(r.start, r.end) for r in scan_licenses(docs).collect()] == [(4, 4 + len(notice))]
+
+
 def test_alignment_is_increasing():
     random.seed(2)
     for _ in range(200):
