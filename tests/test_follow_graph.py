@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import Counter, defaultdict
 
 import brute
@@ -135,3 +136,12 @@ def test_communities_settle(spark):
         for node in label:
             votes = Counter(label[b] for a, b in pairs if a == node)
             assert votes[label[node]] == max(votes.values())
+
+
+def test_size_estimates_stay_small_over_many_rounds(spark, capsys):
+    # A chain of accounts, where labels move on for several rounds.
+    chain = spark.range(1, 8)
+    edges = chain.selectExpr("id AS src", "id + 1 AS dst").union(chain.selectExpr("id + 1", "id"))
+    label_propagation(edges).explain("cost")
+    sizes = re.findall(r"sizeInBytes=(\S+) (\w+)", capsys.readouterr().out)
+    assert sizes and all(unit in ("B", "KiB") and float(size) < 2048 for size, unit in sizes)
