@@ -20,8 +20,11 @@ from reshare.functions.records import DEFAULT_TOPIC, of_topic
 from reshare.functions.posts import valid_posts
 from reshare.operators.sketches import heavy_hitters
 from reshare.plans.recommend import CANDIDATE_COLUMNS, candidate_rows, posts_of_topic
+from reshare.session import shared_dir
 
 THETA_LG_ENTRIES = 14
+BLOCK_AUTHORS = 1000  # authors of one friend that are compared at a time
+COMPARISONS_PER_TASK = 1_000_000
 
 
 def approx_author_reach(records: DataFrame, topic: str | None = DEFAULT_TOPIC) -> DataFrame:
@@ -110,26 +113,56 @@ def similar_authors(records: DataFrame, topic: str | None = DEFAULT_TOPIC,
     return similar_sets(members, min_friends, threshold)
 
 
-def author_cooccurrence(records: DataFrame, support: int = 2,
-                        topic: str | None = DEFAULT_TOPIC) -> DataFrame:
-    """Author pairs reposted by at least ``support`` common friends.
+def authors_in_common(members: DataFrame, support: int) -> DataFrame:
+    """Pairs of authors with at least ``support`` friends in common, and how
+    many, from distinct ``author_id, friend_id`` rows.
 
-    Authors with fewer than ``support`` reposting friends, and friends who
-    repost a single author, cannot contribute and are dropped before the
-    self-join on the friend; the join then emits one row per (friend, pair)
-    of that friend's authors, which is what an exact common-friend count
-    needs.
+    Friends who repost many authors would give most of the pairs, nearly all
+    of them with no other friend in common.  So each author's busiest friend
+    is left out when pairs are sought, which loses no pair with two friends in
+    common, and is counted on the pairs that were found.  The authors of a
+    friend are compared in blocks, and the number of tasks follows the number
+    of comparisons, so a task's share stays the same however large the input.
     """
-    posts = posts_of_topic(records, topic)
-    pairs = (posts.where(F.col("author_id").isNotNull() & F.col("friend_id").isNotNull())
-             .select("friend_id", "author_id").distinct())
-    authors = (pairs.groupBy("author_id").agg(F.count(F.lit(1)).alias("n"))
-               .where(F.col("n") >= support))
-    friends = (pairs.join(authors, "author_id", "left_semi")
-               .groupBy("friend_id").agg(F.count(F.lit(1)).alias("m")).where(F.col("m") >= 2))
-    useful = pairs.join(authors, "author_id", "left_semi").join(friends, "friend_id", "left_semi")
-    left = useful.select("friend_id", F.col("author_id").alias("author_a"))
-    right = useful.select("friend_id", F.col("author_id").alias("author_b"))
-    return (left.join(right, "friend_id").where(F.col("author_a") < F.col("author_b"))
-            .groupBy("author_a", "author_b").agg(F.count(F.lit(1)).alias("friends"))
+    shared_dir(members.sparkSession)
+    spread = members.groupBy("friend_id").agg(F.count("*").alias("authors"))
+    ranked = members.join(spread, "friend_id")
+    busiest = F.max(F.struct("authors", "friend_id"))["friend_id"]
+    authors = (ranked.groupBy("author_id").agg(F.count("*").alias("n"), busiest.alias("busiest"))
+               .where(F.col("n") >= support)
+               .select("author_id", F.when(F.lit(support > 1), F.col("busiest")).alias("busiest")))
+    kept = (members.join(authors, "author_id")
+            .withColumn("late", F.coalesce(F.col("friend_id") == F.col("busiest"), F.lit(False))).checkpoint())
+
+    counts = (kept.groupBy("friend_id").agg(F.count("*").alias("n"), F.count_if(~F.col("late")).alias("early"))
+              .where("n > 1 AND early > 0"))
+    comparisons = counts.agg(F.sum(F.col("n") * F.col("early"))).first()[0] or 0
+    tasks = 1 + comparisons // COMPARISONS_PER_TASK
+    blocks = counts.select("friend_id", F.ceil(F.col("early") / BLOCK_AUTHORS).alias("early_blocks"),
+                           F.ceil(F.col("n") / BLOCK_AUTHORS).alias("all_blocks"))
+    dealt = kept.join(blocks, "friend_id").withColumn("hash", F.xxhash64("author_id"))
+    cell = ["friend_id", "early_block", "block"]
+    early = (dealt.where(~F.col("late"))
+             .select("friend_id", F.expr("pmod(hash, early_blocks)").alias("early_block"),
+                     F.explode(F.expr("sequence(0L, all_blocks - 1)")).alias("block"),
+                     F.col("author_id").alias("author"), F.col("busiest").alias("author_busiest")))
+    every = dealt.select("friend_id", F.explode(F.expr("sequence(0L, early_blocks - 1)")).alias("early_block"),
+                         F.expr("pmod(hash, all_blocks)").alias("block"),
+                         F.col("author_id").alias("other"), F.col("busiest").alias("other_busiest"), "late")
+    found = (early.repartition(tasks, *cell).join(every.repartition(tasks, *cell), cell)
+             .where("late OR author < other")
+             .select(F.least("author", "other").alias("author_a"), F.greatest("author", "other").alias("author_b"),
+                     F.expr("if(author_busiest = other_busiest, 1, 0)").alias("same_busiest")))
+    return (found.repartition(tasks, "author_a", "author_b").groupBy("author_a", "author_b")
+            .agg((F.count("*") + F.max("same_busiest")).alias("friends"))
             .where(F.col("friends") >= support))
+
+
+def author_cooccurrence(records: DataFrame, support: int = 2,
+                        topic: str | None = DEFAULT_TOPIC) -> DataFrame:
+    """Author pairs reposted by at least ``support`` common friends."""
+    posts = posts_of_topic(records, topic)
+    shared_dir(records.sparkSession)
+    members = (posts.where(F.col("author_id").isNotNull() & F.col("friend_id").isNotNull())
+               .select("friend_id", "author_id").distinct().checkpoint())
+    return authors_in_common(members, support)
