@@ -20,6 +20,7 @@ from reshare.functions.records import DEFAULT_TOPIC
 from reshare.operators.graph import follow_edges
 from reshare.operators.ranking import with_position
 from reshare.plans.viewers import VIEWER_CANDIDATE_KEY, viewer_candidates
+from reshare.session import shared_dir
 
 DEFAULT_CUTOFF = "2026-11-15T00:00:00Z"
 
@@ -124,12 +125,13 @@ def author_embeddings(records: DataFrame, follows: DataFrame, rank: int = 16,
 
     Account ids are 64-bit, so each side is first numbered densely with a
     distributed position; ALS then factors the (viewer, author, reposts)
-    matrix.  Returns ``entity`` ('viewer' or 'author'), ``account_id`` and
-    ``vector``.
+    matrix.  The pairs are saved before that, so the records are parsed once.
+    Returns ``entity`` ('viewer' or 'author'), ``account_id`` and ``vector``.
     """
     cands = viewer_candidates(records, follows, topic)
+    shared_dir(records.sparkSession)
     pairs = (cands.groupBy("viewer_id", "author_id")
-             .agg(F.count_distinct(F.struct(*VIEWER_CANDIDATE_KEY)).alias("reposts")))
+             .agg(F.count_distinct(F.struct(*VIEWER_CANDIDATE_KEY)).alias("reposts")).checkpoint())
     viewers = with_position(pairs.select("viewer_id").distinct(), [F.col("viewer_id")], "v")
     authors = with_position(pairs.select("author_id").distinct(), [F.col("author_id")], "a")
     ratings = (pairs.join(viewers, "viewer_id").join(authors, "author_id")
