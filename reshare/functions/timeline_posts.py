stream_ingest_timelines: group the posts of an export row without a shuffle

Symptom: the text of every post crossed the network three times: once to drop copies of export rows, then to group a row's posts by id, then to number them.
Evidence: over 0.02 GB the shuffles wrote 157 MB. Copies are dropped in the task that holds the row, but Spark lost track of that inside the micro-batch. The row's fingerprint was also computed again there.
Fix: the stream gives the row's keys names of its own, by which Spark recognises inside a batch how the rows were dealt out, and the batch uses the fingerprint it already has. The state is the same: a checkpoint written before this change was resumed without loss or repeats.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 593 -> 327 s, shuffle 1.91 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 68 -> 42 MB; at 6 GB of input CPU 1913 -> 686 s, shuffle 11.51 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 3.72 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 206 -> 168 MB; with hot keys, at 1 GB of input CPU 527 -> 300 s, shuffle 1.51 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 68 -> 42 MB.

@@ -23,14 +23,18 @@ def posts_fingerprint(posts: Column | str = "posts") -> Column:
                     F.xxhash64(p).alias("h1"), F.hash(p).alias("h2"))
 
 
-def exploded_posts(timelines: DataFrame, distinct_rows: bool = True) -> DataFrame:
+def exploded_posts(timelines: DataFrame, distinct_rows: bool = True,
+                   print_col: str | None = None) -> DataFrame:
     """One row per non-null element: the row columns, ``row_print`` (the
     row's fingerprint), ``position`` (0-based index) and ``post`` (text).
 
     With ``distinct_rows``, exact copies of an export row give their
-    elements once.
+    elements once.  ``print_col`` names a column that already holds the
+    fingerprint; rows dealt out by it then need no further shuffle to be
+    grouped by ``row_print``.
     """
-    out = (timelines.select(*TIMELINE_ROW, posts_fingerprint("posts").alias("row_print"),
+    row_print = F.col(print_col) if print_col else posts_fingerprint("posts")
+    out = (timelines.select(*TIMELINE_ROW, row_print.alias("row_print"),
                             F.posexplode("posts").alias("position", "post"))
            .where(F.col("post").isNotNull()))
     if distinct_rows:
@@ -48,17 +52,19 @@ def _bigint(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == "BIGINT", F.try_variant_get(v, "$", "bigint"))
 
 
-def parsed_timeline_posts(timelines: DataFrame, distinct_rows: bool = True) -> DataFrame:
+def parsed_timeline_posts(timelines: DataFrame, distinct_rows: bool = True,
+                          print_col: str | None = None) -> DataFrame:
     """Timeline posts with ``post_id`` and the fields the timeline jobs read:
     ``created_at_text``, ``is_repost`` (``retweeted_status`` present and not
     null), ``author_id`` (integer ``retweeted_status.user.id``) and the
     post's own ``retweet_count`` and ``favorite_count``.
 
     Each element is parsed once with a schema of only those fields; elements
-    that are not one JSON object, or have no integer id, are skipped."""
+    that are not one JSON object, or have no integer id, are skipped.
+    ``distinct_rows`` and ``print_col`` are those of :func:`exploded_posts`."""
     post = F.col("post")
     looks_like_object = (edge_char(post, True) == "{") & (edge_char(post, False) == "}")
-    staged = exploded_posts(timelines, distinct_rows).select(
+    staged = exploded_posts(timelines, distinct_rows, print_col).select(
         "*", F.inline(F.array(F.struct(
             F.when(looks_like_object, F.from_json(post, TIMELINE_POST_SCHEMA, PARSE_OPTIONS))
             .alias("p")))))
