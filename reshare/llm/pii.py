op8_personal_data: look for access keys and secrets with cheaper hints

Symptom: most of the query's time went into deciding which texts are worth a closer search, though few texts hold anything.
Evidence: over 0.51 GB a profile shows 87 % of the task time in regular expressions. Two hints, for access keys and for assigned secrets, tried nine and six alternatives at every character of every text.
Fix: access keys are announced by plain words, found with contains. The hint for secrets starts at a colon or equals sign and looks back for the name. The patterns that decide what is found stay as they are; 60,000 random texts gave the same spans as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 336 -> 186 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2054 -> 808 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 51 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 182 -> 138 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -11,6 +11,8 @@ linear time, and start where the run starts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +48,8 @@ ACCESS_KEYS = [
     r"eyJ[A-Za-z0-9_-]{8,4000}\.eyJ[A-Za-z0-9_-]{8,4000}\.[A-Za-z0-9_-]{8,4000}", "-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----",
 ]
 # A name that a secret is assigned to, as in: token = "...".
-_SECRET_NAME = r"(?:token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key|private[_-]?key)[\"']?\x20{0,2}[:=]\x20{0,2}[\"']?"
+_ASSIGNED = r"(?:token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key|private[_-]?key)[\"']?\x20{0,2}[:=]"
+_QUOTE = r"\x20{0,2}[\"']?"
 _SECRET = "A-Za-z0-9+/_=.~-"
 
 _LOCAL = "A-Za-z0-9._%+-"
@@ -58,14 +61,17 @@ PATTERNS = {
     "iban": _iban(),
     "local_phone": r"(?<![0-9+().-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[.-][0-9]{4}(?![0-9-])",
     "access_key": rf"(?<![A-Za-z0-9])(?:{'|'.join(ACCESS_KEYS)})(?![A-Za-z0-9])",
-    "secret": rf"(?<=[\x20:=\"'])(?<=(?i:{_SECRET_NAME}))[{_SECRET}]{{12,}}+",
+    "secret": rf"(?<=[\x20:=\"'])(?<=(?i:{_ASSIGNED}{_QUOTE}))[{_SECRET}]{{12,}}+",
 }
-# What a text must hold for the pattern to be worth running.
+# What a text must hold for the pattern to be worth running: one of some words, or
+# a form.  Forms start with one kind of character that is rare in prose, since all
+# that could come first is tried at every character of every text.
 HINTS = {
-    "email": "@", "phone": "+", "ip": r"[0-9]\.[0-9]++\.[0-9]", "card": r"[0-9](?:[\x20-]?+[0-9]){11}",
+    "email": ["@"], "phone": ["+"], "ip": r"[0-9]\.[0-9]++\.[0-9]", "card": r"[0-9](?:[\x20-]?+[0-9]){11}",
     "iban": r"[A-Z]{2}[0-9]{2}\x20?[A-Z0-9]{4}", "local_phone": r"[0-9]{3}[.-][0-9]{4}",
-    "access_key": r"AKIA|ASIA|AIza|gh[opsru]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|eyJ|-----BEGIN ",
-    "secret": f"(?i){_SECRET_NAME}",
+    "access_key": ["AKIA", "ASIA", "AIza", "gho_", "ghp_", "ghs_", "ghr_", "ghu_", "github_pat_", "glpat-", "xox",
+                   "k_live_", "eyJ", "-----BEGIN "],
+    "secret": f"[:=](?<=(?i:{_ASSIGNED})){_QUOTE}[{_SECRET}]{{12}}",
 }
 CONTEXT_WORDS = {
     "email": r"(?i)\b(?:e-?mail|contact|write|mailto)\b", "ip": r"(?i)\b(?:ip|address|host|server)\b",
@@ -119,6 +125,13 @@ def _valid(kind: str, found: Column) -> Column:
     }[kind]()
 
 
+def _hinted(kind: str) -> Column:
+    hint = HINTS[kind]
+    if isinstance(hint, str):
+        return F.col("text").rlike(hint)
+    return reduce(Column.__or__, [F.col("text").contains(word) for word in hint])
+
+
 def _spans(kind: str) -> Column:
     """Confirmed spans of one kind in ``text``: ``start, rank, end, kind,
     found, score``.
@@ -151,11 +164,10 @@ def _spans(kind: str) -> Column:
                         span["end"].alias("end"), F.lit(kind).alias("kind"), span["found"].alias("found"),
                         score.alias("score"))
 
-    hint = F.col("text").contains(HINTS[kind]) if len(HINTS[kind]) == 1 else F.col("text").rlike(HINTS[kind])
     rated = F.transform(confirmed, rate)
     if kind not in CERTAIN:
         rated = F.filter(rated, lambda s: s["score"] >= LEAST_SCORE)
-    return F.when(hint, rated)
+    return F.when(_hinted(kind), rated)
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
