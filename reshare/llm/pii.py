op8_personal_data: rule out number forms with one search instead of four

Symptom: four hints, for addresses, cards, IBANs and local phone numbers, each read every text to the end, though most texts hold no such number.
Evidence: with the hints for keys and secrets made cheaper, a profile over 0.51 GB still shows half of the task time in pattern searches, most of them these hints.
Fix: one pattern matches every text that any of the four hints would match. The hints are only tried where it does.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 336 -> 186 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2054 -> 808 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 51 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 182 -> 138 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -73,6 +73,11 @@ HINTS = {
                    "k_live_", "eyJ", "-----BEGIN "],
     "secret": f"[:=](?<=(?i:{_ASSIGNED})){_QUOTE}[{_SECRET}]{{12}}",
 }
+# Every text with a hint of these kinds holds one of the forms in NUMBER, so one
+# search rules them all out in most texts.
+NUMBER_KINDS = ["ip", "card", "iban", "local_phone"]
+NUMBER = (r"[0-9](?:\.[0-9]++\.[0-9]|(?:[\x20-]?+[0-9]){11}|(?<=[A-Z]{2}[0-9])[0-9]\x20?[A-Z0-9]{4}"
+          r"|[0-9]{2}[.-][0-9]{4})")
 CONTEXT_WORDS = {
     "email": r"(?i)\b(?:e-?mail|contact|write|mailto)\b", "ip": r"(?i)\b(?:ip|address|host|server)\b",
     "card": r"(?i)\b(?:card|visa|mastercard|amex|credit|payment)\b",
@@ -126,10 +131,13 @@ def _valid(kind: str, found: Column) -> Column:
 
 
 def _hinted(kind: str) -> Column:
-    hint = HINTS[kind]
+    """Whether ``text`` holds what the kind's pattern needs."""
+    text, hint = F.col("text"), HINTS[kind]
+    if kind in NUMBER_KINDS:
+        return text.rlike(NUMBER) & text.rlike(hint)
     if isinstance(hint, str):
-        return F.col("text").rlike(hint)
-    return reduce(Column.__or__, [F.col("text").contains(word) for word in hint])
+        return text.rlike(hint)
+    return reduce(Column.__or__, [text.contains(word) for word in hint])
 
 
 def _spans(kind: str) -> Column:
