op8_personal_data: collect only numbers long enough to be cards

Symptom: in a text with one possible card number, every number of two digits or more was collected, placed and checked, at a cost that grows with the square of their count.
Fix: the pattern itself asks for 12 digits. 60,000 random texts made mostly of digits gave the same spans as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 336 -> 186 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2054 -> 808 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 51 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 182 -> 138 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -53,10 +53,11 @@ _QUOTE = r"\x20{0,2}[\"']?"
 _SECRET = "A-Za-z0-9+/_=.~-"
 
 _LOCAL = "A-Za-z0-9._%+-"
+# Cards have 12 digits or more; shorter numbers would only be collected to be dropped.
 PATTERNS = {
     "email": rf"(?:(?<![{_LOCAL}])|\G)[{_LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[\x20-]?+[0-9])++",
+    "card": r"[0-9](?:[\x20-]?+[0-9]){11,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     "iban": _iban(),
     "local_phone": r"(?<![0-9+().-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[.-][0-9]{4}(?![0-9-])",
